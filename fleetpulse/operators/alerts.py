@@ -21,9 +21,14 @@ from fleetpulse.config import MICROS_PER_SECOND, MonitorConfig
 ALERT_SELECT = ["timestampStart", "timestampFinish", "vehicleId", "eventTimestamp", "cumAvgSpeed"]
 
 
-def default_horizon(states: DataFrame, cfg: MonitorConfig, ts_col: str = "timestamp") -> Column:
-    """Latest state time over all vehicles plus one interval, as a scalar subquery."""
-    return states.select(F.max(F.col(ts_col)) + F.lit(cfg.interval_us)).scalar()
+def default_horizon(pings: DataFrame, cfg: MonitorConfig, ts_col: str = "timestamp") -> Column:
+    """Latest ping time over all vehicles plus one interval, as a scalar subquery.
+
+    Pass the cheapest frame that holds the same times (for example the raw
+    table with the same row filter) rather than the derived states, so the
+    subquery is a plain scan with a pushed-down aggregate.
+    """
+    return pings.select(F.max(F.col(ts_col)) + F.lit(cfg.interval_us)).scalar()
 
 
 def owned_ticks(

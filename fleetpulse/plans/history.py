@@ -23,6 +23,12 @@ def kept_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dedupe_pings(read_pings(spark, data_dir))
 
 
+def horizon(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> Column:
+    """Latest kept GPS time plus one interval (every kept time is some usable row's time)."""
+    usable = read_pings(spark, data_dir).where(M.is_finite(F.col("lat")) & M.is_finite(F.col("lon")))
+    return A.default_horizon(usable, cfg)
+
+
 def monitor_states(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +74,7 @@ def batch_speed_alerts(
     state at or before it is over the limit.  With ``output`` the alerts are
     also written there as single-line JSON, one object per alert.
     """
-    alerts = A.alerts_from_states(monitor_states(spark, data_dir, cfg), cfg)
+    alerts = A.alerts_from_states(monitor_states(spark, data_dir, cfg), cfg, horizon(spark, data_dir, cfg))
     if output is not None:
         write_json_lines(alerts, output)
     return alerts
@@ -129,7 +135,7 @@ def vehicles_over_limit(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
 def vehicle_tick_schedule(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Every vehicle's periodic check times with the state each check reads."""
     states = monitor_states(spark, data_dir, cfg)
-    ticks = A.owned_ticks(states, cfg, A.default_horizon(states, cfg))
+    ticks = A.owned_ticks(states, cfg, horizon(spark, data_dir, cfg))
     return ticks.select(
         "vehicle_id",
         "tick_us",
@@ -161,8 +167,8 @@ def breach_episodes(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEF
 
 def _breach_episodes(spark: SparkSession, data_dir: str, cfg: MonitorConfig) -> DataFrame:
     states = monitor_states(spark, data_dir, cfg)
-    horizon = A.default_horizon(states, cfg)
-    over = states.where(F.col("over")).withColumn("_alerts", _ticks_owned(cfg, horizon))
+    h = horizon(spark, data_dir, cfg)
+    over = states.where(F.col("over")).withColumn("_alerts", _ticks_owned(cfg, h))
     return over.groupBy("vehicle_id", "breach_start").agg(
         F.max("timestamp").alias("breach_end"),
         F.count(F.lit(1)).alias("pings"),
@@ -252,18 +258,18 @@ def silent_breach_vehicles(
 ) -> DataFrame:
     """Vehicles whose last state is in breach and that went silent well before the horizon."""
     states = monitor_states(spark, data_dir, cfg)
-    horizon = A.default_horizon(states, cfg)
+    h = horizon(spark, data_dir, cfg)
     interval = F.lit(int(cfg.interval_us)).cast("long")
     final = states.where(F.col("next_timestamp").isNull() & F.col("over"))
-    final = final.where(F.col("timestamp") <= horizon - F.lit(int(silence_us)))
+    final = final.where(F.col("timestamp") <= h - F.lit(int(silence_us)))
     lo = F.greatest(F.lit(1).cast("long"), A.floor_div(F.col("timestamp") - F.col("t0"), interval) + 1)
-    hi = A.floor_div(horizon - F.col("t0"), interval)
+    hi = A.floor_div(h - F.col("t0"), interval)
     return final.select(
         F.col("vehicle_id").alias("vehicleId"),
         F.col("timestamp").alias("last_timestamp"),
         F.col("cma").alias("cumAvgSpeed"),
         F.col("breach_start").alias("timestampStart"),
-        (horizon - F.col("timestamp")).alias("silent_us"),
+        (h - F.col("timestamp")).alias("silent_us"),
         F.greatest(hi - lo + 1, F.lit(0).cast("long")).alias("stale_alerts"),
     )
 
