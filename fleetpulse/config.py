@@ -72,3 +72,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED_CONF = "fleetpulse.pythonPackageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run its pandas functions.
+
+    Zips the package once per session into the shared folder and adds it with
+    ``addPyFile``; executors that already have it installed are unaffected.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None) == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="fleetpulse-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "fleetpulse"), "zip", root_dir=os.path.dirname(package_dir), base_dir="fleetpulse"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
