@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
+from fleetpulse.operators.continuation import continue_monitor
 from fleetpulse.operators.folds import arrival_order_fold, fold_vehicles, peak_and_distance_rule
-from fleetpulse.operators.ordered_scan import CHUNK, add_chunks, with_running
-from fleetpulse.plans.topics import csv_kept_pings
+from fleetpulse.operators.ordered_scan import CHUNK, add_chunks
 from fleetpulse.schemas import ALERT_COLUMNS, PING_ROW_COLUMNS
 from fleetpulse.sources import ping_files as PF
 from fleetpulse.sources.sinks import write_table
+from fleetpulse.sources.versioned import latest_version, next_version, version_path
 from fleetpulse.sources.tables import read_ping_lines, read_pings, read_vehicle_states
 
 DEFAULT = MonitorConfig()
@@ -87,77 +88,22 @@ def custom_vehicle_fold(spark: SparkSession, data_dir: str, rule=None) -> DataFr
 # ------------------------------------------------------------ resuming saved state
 
 
-def resume_states(states: DataFrame, kept: DataFrame, cfg: MonitorConfig, target_rows: int) -> DataFrame:
-    """Continue saved per-vehicle states with new kept pings.
+def saved_state_rows(states: DataFrame) -> DataFrame:
+    """Saved vehicle states as carried rows for :func:`continue_monitor`.
 
-    A saved vehicle resumes from its last ping ``currentEvent`` with ``count``
-    segments averaging ``currentCumAvg``; its pings at or before that ping are
-    dropped.  The saved ping enters the scan as a row of its own, so the first
-    new segment starts from it and the first ticks read it.  Over ``n0``
-    saved segments with mean ``c0`` and new speeds ``v``, the average is
-    ``(n0*c0 + sum(v)) / (n0 + count(v))``; a NaN or infinite saved average
-    makes every later average NaN, as the update ``c += (v - c) / (n + 1)``
-    would.  Returns the state columns of ``with_running_cma`` plus ``t0`` and
-    ``next_timestamp``.
+    ``count`` segments averaging ``currentCumAvg`` carry a speed sum of their
+    product; the saved ping is also the origin of the vehicle's checks.
     """
-    saved = states.select(
+    return states.select(
         F.col("vehicleID").alias("vehicle_id"),
         F.col("currentEvent.timestamp").alias("timestamp"),
         F.col("currentEvent.lat").alias("lat"),
         F.col("currentEvent.lon").alias("lon"),
-        F.col("count").cast("long").alias("_n0"),
-        F.col("currentCumAvg").alias("_c0"),
-        F.col("timestampStart").alias("_start0"),
-        F.lit(True).alias("_saved"),
-    )
-    marks = saved.select("vehicle_id", F.col("timestamp").alias("_saved_ts"), "_n0", "_c0", "_start0")
-    fresh = kept.select("vehicle_id", "timestamp", "lat", "lon").join(marks, "vehicle_id", "left")
-    fresh = fresh.where(F.col("_saved_ts").isNull() | (F.col("timestamp") > F.col("_saved_ts"))).drop("_saved_ts")
-    rows = saved.unionByName(fresh.withColumn("_saved", F.lit(False)))
-    segs = M.with_segments(rows, target_rows, keep=["_n0", "_c0", "_start0", "_saved"])
-    run = with_running(
-        segs,
-        ["vehicle_id"],
-        ["timestamp"],
-        {"_sum": ("sum", "speed_kmh"), "_cnt": ("count", "speed_kmh")},
-        exclusive=True,
-    )
-    limit = F.lit(float(cfg.limit_kmh))
-    cma = _resumed_cma(F.col("_sum"), F.col("_cnt"))
-    cma_before = _resumed_cma(F.col("_sum_before"), F.col("_cnt_before"))
-    over = M._over(cma, limit)
-    prev_over = F.col("prev_timestamp").isNotNull() & M._over(cma_before, limit)
-    run_start = F.when(F.col("_saved"), F.when(over, F.col("_start0"))).when(over & ~prev_over, F.col("timestamp"))
-    run = (
-        run.withColumn("cma", cma)
-        .withColumn("segment_count", F.coalesce(F.col("_n0"), F.lit(0).cast("long")) + F.col("_cnt"))
-        .withColumn("over", over)
-        .withColumn("_run_start", run_start)
-    )
-    run = with_running(run, ["vehicle_id"], ["timestamp"], {"_breach_from": ("max", "_run_start")})
-    zero = F.lit(0).cast("long")
-    return run.select(
-        "vehicle_id",
-        "timestamp",
-        "t0",
-        "next_timestamp",
-        "segment_count",
-        "cma",
-        "over",
-        F.when(F.col("over"), F.col("_breach_from")).otherwise(zero).alias("breach_start"),
-        F.when(F.col("over"), F.col("timestamp")).otherwise(zero).alias("breach_finish"),
-    )
-
-
-def _resumed_cma(total: Column, count: Column) -> Column:
-    n0 = F.coalesce(F.col("_n0"), F.lit(0).cast("long"))
-    c0 = F.col("_c0")
-    finite = c0.isNull() | (~F.isnan(c0) & (F.abs(c0) != F.lit(float("inf"))))
-    base_sum = F.when(c0.isNull(), F.lit(0.0)).otherwise(n0.cast("double") * c0)
-    return (
-        F.when(count == 0, F.coalesce(c0, F.lit(0.0)))
-        .when(~finite, F.lit(float("nan")))
-        .otherwise((base_sum + F.coalesce(total, F.lit(0.0))) / (n0 + count).cast("double"))
+        F.col("currentEvent.timestamp").alias("base_t0"),
+        F.col("count").cast("long").alias("base_count"),
+        (F.col("count").cast("double") * F.col("currentCumAvg")).alias("base_sum"),
+        F.col("currentCumAvg").alias("base_cma"),
+        F.col("timestampStart").alias("base_start"),
     )
 
 
@@ -165,7 +111,7 @@ def resume_speed_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
     """Alerts after a restart: saved states continued with the new pings, checked every interval."""
     states = read_vehicle_states(spark, data_dir)
     kept = M.dedupe_pings(read_pings(spark, data_dir))
-    resumed = resume_states(states, kept, cfg, chunk_rows(spark))
+    resumed = continue_monitor(saved_state_rows(states), kept, cfg, chunk_rows(spark))
     usable = read_pings(spark, data_dir).where(M.is_finite(F.col("lat")) & M.is_finite(F.col("lon")))
     latest = usable.select("timestamp").unionByName(states.select(F.col("currentEvent.timestamp").alias("timestamp")))
     return A.alerts_from_states(resumed, cfg, A.default_horizon(latest, cfg))
@@ -190,12 +136,10 @@ def upsert_pings(spark: SparkSession, table: str, new_rows: DataFrame) -> tuple[
     history changed before their previous latest time, with the earliest
     changed time.
     """
-    from fleetpulse.plans.topics import _latest_version, _next_version
-
-    current = _latest_version(spark, table)
+    current = latest_version(spark, table)
     old = spark.read.parquet(current) if current else None
     merged = M.dedupe_pings(new_rows if old is None else old.unionByName(new_rows.select(*PING_ROW_COLUMNS)))
-    target = os.path.join(table, f"v{_next_version(spark, table)}")
+    target = version_path(table, next_version(spark, table))
     write_table(merged, target)
     merged = spark.read.parquet(target)
     if old is None:
@@ -265,8 +209,6 @@ def update_alerts(spark: SparkSession, alert_table: str, before: DataFrame, afte
     vehicles' rows are copied.  Running it again on the same input gives the
     same table.
     """
-    from fleetpulse.plans.topics import _latest_version, _next_version
-
     target_rows = chunk_rows(spark)
     touched = after.exceptAll(before).unionByName(before.exceptAll(after)).select("vehicle_id").distinct()
     open_before = (
@@ -278,8 +220,8 @@ def update_alerts(spark: SparkSession, alert_table: str, before: DataFrame, afte
     redo = after.join(affected, "vehicle_id", "left_semi")
     states = M.motion_states(redo, cfg, target_rows)
     fresh = A.alerts_from_states(states, cfg, A.default_horizon(after, cfg))
-    old = spark.read.parquet(_latest_version(spark, alert_table))
+    old = spark.read.parquet(latest_version(spark, alert_table))
     kept_old = old.join(affected.withColumnRenamed("vehicle_id", "vehicleId"), "vehicleId", "left_anti")
-    target = os.path.join(alert_table, f"v{_next_version(spark, alert_table)}")
+    target = version_path(alert_table, next_version(spark, alert_table))
     write_table(kept_old.select(*ALERT_COLUMNS).unionByName(fresh.select(*ALERT_COLUMNS)), target)
     return spark.read.parquet(target)

@@ -21,6 +21,7 @@ from fleetpulse.schemas import ALERT, ALERT_COLUMNS, PING_COLUMNS
 from fleetpulse.sources import messages as MSG
 from fleetpulse.sources import ping_files as PF
 from fleetpulse.sources.sinks import write_json_lines, write_table
+from fleetpulse.sources.versioned import latest_version, next_version, version_path
 from fleetpulse.sources.tables import read_alert_messages, read_ping_lines, read_ping_messages, read_pings
 
 DEFAULT = MonitorConfig()
@@ -157,42 +158,18 @@ def merge_alert_archive(spark: SparkSession, new_alerts: DataFrame, table: str)
     is a no-op.  The new version is written beside the old one and then read
     back; the old version is left in place.
     """
-    current = _latest_version(spark, table)
+    current = latest_version(spark, table)
     if current is None:
         merged = new_alerts
     else:
         old = spark.read.parquet(current)
         fresh = new_alerts.join(old.select("vehicleId", "eventTimestamp"), ["vehicleId", "eventTimestamp"], "left_anti")
         merged = old.unionByName(fresh)
-    target = os.path.join(table, f"v{_next_version(spark, table)}")
+    target = version_path(table, next_version(spark, table))
     write_table(merged.select(*ALERT_COLUMNS), target)
     return spark.read.parquet(target)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = _versions(spark, table)
-    return os.path.join(table, f"v{versions[-1]}") if versions else None
-
-
-def _next_version(spark: SparkSession, table: str) -> int:
-    versions = _versions(spark, table)
-    return versions[-1] + 1 if versions else 0
-
-
 def archive_alert_topic(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Decode and de-duplicate the alert topic and merge it into the alert archive.
 
