@@ -110,3 +110,151 @@ VEHICLE_TICK_SCHEDULE_SQL = (
 SELECT vehicle_id, tick_us, k, "timestamp" AS state_timestamp, cma, over FROM ticks
 """
 )
+
+_W = "WITH " + MONITOR_STATES_CTE
+
+VEHICLE_STATE_AS_OF_SQL = _W + """
+SELECT vehicle_id, "timestamp", segment_count, cma, over, breach_start, breach_finish,
+       1741262400000000 - "timestamp" AS silent_us
+FROM states
+WHERE "timestamp" <= 1741262400000000
+  AND (next_timestamp IS NULL OR next_timestamp > 1741262400000000)
+"""
+
+VEHICLES_OVER_LIMIT_SQL = _W + """
+SELECT vehicle_id AS vehicleId, cma AS cumAvgSpeed, segment_count AS segments,
+       breach_start AS timestampStart, breach_finish AS timestampFinish, "timestamp" AS last_timestamp
+FROM states WHERE next_timestamp IS NULL AND over
+"""
+
+BREACH_EPISODES_SQL = (
+    _W
+    + "," + TICKS_CTE
+    + """,
+runs AS (
+    SELECT vehicle_id, breach_start, max("timestamp") AS breach_end, count(*) AS pings, max(cma) AS peak_cma,
+           arg_max(cma, "timestamp") AS end_cma, bool_or(next_timestamp IS NULL) AS open
+    FROM states WHERE over GROUP BY vehicle_id, breach_start
+),
+raised AS (
+    SELECT vehicle_id, breach_start, count(*) AS alerts FROM ticks WHERE over GROUP BY ALL
+)
+SELECT r.vehicle_id, r.breach_start, r.breach_end, r.pings, r.peak_cma, r.end_cma, r.open,
+       coalesce(a.alerts, 0) AS alerts
+FROM runs r LEFT JOIN raised a USING (vehicle_id, breach_start)
+"""
+)
+
+UNREPORTED_BREACHES_SQL = (
+    "WITH episodes AS (" + BREACH_EPISODES_SQL + "), firsts AS (SELECT vehicle_id, min(\"timestamp\") AS t0 FROM "
+    "(SELECT * FROM pings WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)) GROUP BY vehicle_id)"
+    + """
+SELECT e.vehicle_id, e.breach_start, e.breach_end, e.pings, e.peak_cma,
+       f.t0 + greatest(1, (e.breach_start - f.t0 + 29999999) // 30000000) * 30000000 AS next_tick_us
+FROM episodes e JOIN firsts f USING (vehicle_id) WHERE e.alerts = 0
+"""
+)
+
+_ALERTS = "WITH alerts AS (" + PERIODIC_SPEED_ALERTS_SQL + ")"
+
+ALERT_SUMMARY_BY_VEHICLE_SQL = _ALERTS + """
+SELECT vehicleId, count(*) AS alerts, count(DISTINCT timestampStart) AS breaches,
+       min(eventTimestamp) AS first_alert, max(eventTimestamp) AS last_alert,
+       min(cumAvgSpeed) AS min_cma, max(cumAvgSpeed) AS max_cma
+FROM alerts GROUP BY vehicleId
+"""
+
+ALERTS_PER_HOUR_SQL = _ALERTS + """
+SELECT make_timestamp((eventTimestamp // 3600) * 3600 * 1000000) AS hour_start, count(*) AS alerts,
+       count(DISTINCT vehicleId) AS vehicles, avg(cumAvgSpeed) AS mean_cma
+FROM alerts GROUP BY 1
+"""
+
+ALERTS_IN_SECONDS_SQL = _ALERTS + """
+SELECT timestampStart // 1000000 AS timestampStart, timestampFinish // 1000000 AS timestampFinish,
+       vehicleId, eventTimestamp, cumAvgSpeed
+FROM alerts
+"""
+
+SILENT_BREACH_VEHICLES_SQL = _W + """
+SELECT vehicle_id AS vehicleId, "timestamp" AS last_timestamp, cma AS cumAvgSpeed, breach_start AS timestampStart,
+       h - "timestamp" AS silent_us,
+       greatest(0, (h - t0) // 30000000 - greatest(1, ("timestamp" - t0) // 30000000 + 1) + 1) AS stale_alerts
+FROM states, horizon
+WHERE next_timestamp IS NULL AND over AND "timestamp" <= h - 600000000
+"""
+
+TOP_CMA_VEHICLES_SQL = _W + """
+SELECT CAST(row_number() OVER (ORDER BY cma DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id AS vehicleID,
+       cma AS currentCumAvg, segment_count AS count, "timestamp" AS last_timestamp
+FROM states WHERE next_timestamp IS NULL AND segment_count >= 1
+ORDER BY cma DESC, vehicle_id LIMIT 10
+"""
+
+CMA_VS_OVERALL_SPEED_SQL = _W + """
+SELECT vehicle_id, count(*) AS segments, sum(km) AS total_km, sum(hours) AS total_hours, avg(speed_kmh) AS cma,
+       sum(km) / sum(hours) AS overall_kmh,
+       CASE WHEN sum(km) / sum(hours) <> 0 THEN avg(speed_kmh) / (sum(km) / sum(hours)) END AS ratio
+FROM spd WHERE prev_timestamp IS NOT NULL GROUP BY vehicle_id
+"""
+
+DISTANCE_BY_VEHICLE_DAY_SQL = _W + """
+SELECT vehicle_id, CAST(make_timestamp(("timestamp" // 86400000000) * 86400000000) AS DATE) AS day,
+       count(*) AS segments, sum(km) AS km, sum(hours) AS hours,
+       count(*) FILTER (WHERE km > 0) AS moving_segments, max(speed_kmh) AS max_kmh
+FROM spd WHERE prev_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+PEAK_SPEED_BY_VEHICLE_SQL = _W + """
+SELECT vehicle_id, max(speed_kmh) AS peak_kmh,
+       arg_min("timestamp", (-speed_kmh, "timestamp")) AS peak_timestamp, count(*) AS segments
+FROM spd WHERE prev_timestamp IS NOT NULL GROUP BY vehicle_id
+"""
+
+IMPLAUSIBLE_SEGMENTS_SQL = _W + """
+SELECT vehicle_id, "timestamp", prev_timestamp, km, speed_kmh,
+       CASE WHEN (lat = 0 AND lon = 0) OR (prev_lat = 0 AND prev_lon = 0) THEN 'lost_fix' ELSE 'too_fast' END AS cause
+FROM spd
+WHERE prev_timestamp IS NOT NULL AND (speed_kmh > 150 OR (lat = 0 AND lon = 0) OR (prev_lat = 0 AND prev_lon = 0))
+"""
+
+TRIP_SESSIONS_SQL = _W + """,
+marked AS (
+    SELECT *, prev_timestamp IS NULL OR "timestamp" - prev_timestamp > 600000000 AS starts FROM spd
+),
+numbered AS (
+    SELECT *, max(CASE WHEN starts THEN "timestamp" END) OVER (PARTITION BY vehicle_id ORDER BY "timestamp"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_start
+    FROM marked
+)
+SELECT vehicle_id, trip_start, max("timestamp") AS trip_end, count(*) AS pings,
+       coalesce(sum(km) FILTER (WHERE NOT starts), 0.0) AS km,
+       CASE WHEN count(*) > 1 THEN coalesce(sum(km) FILTER (WHERE NOT starts), 0.0)
+            / ((max("timestamp") - trip_start)::DOUBLE / 3.6e9) END AS mean_kmh,
+       arg_min_null(line_id, "timestamp") AS line_id
+FROM numbered GROUP BY vehicle_id, trip_start
+"""
+
+VEHICLE_DAILY_ACTIVITY_SQL = _W + """,
+raw AS (
+    SELECT vehicle_id, time_frame, count(*) AS rows, min("timestamp") AS first_timestamp,
+           max("timestamp") AS last_timestamp, count(DISTINCT line_id) AS lines,
+           count(DISTINCT vehicle_journey_id) AS journeys
+    FROM pings GROUP BY ALL
+),
+k AS (SELECT vehicle_id, time_frame, count(*) AS kept FROM kept GROUP BY ALL)
+SELECT r.vehicle_id, r.time_frame, r.rows, coalesce(k.kept, 0) AS kept, r.first_timestamp, r.last_timestamp,
+       r.lines, r.journeys
+FROM raw r LEFT JOIN k USING (vehicle_id, time_frame)
+"""
+
+DAILY_STATE_SNAPSHOTS_SQL = _W + """,
+dated AS (
+    SELECT *, CAST(make_timestamp(("timestamp" // 86400000000) * 86400000000) AS DATE) AS day FROM states
+)
+SELECT vehicle_id, day, arg_max("timestamp", "timestamp") AS "timestamp",
+       arg_max(segment_count, "timestamp") AS segment_count, arg_max(cma, "timestamp") AS cma,
+       arg_max(over, "timestamp") AS over, arg_max(breach_start, "timestamp") AS breach_start,
+       count(*) AS pings_that_day
+FROM dated GROUP BY vehicle_id, day
+"""
