@@ -39,7 +39,15 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     hot vehicle does not land in one task.
     """
     cols = [c for c in PING_ROW_COLUMNS if c in pings.columns]
-    rank = F.struct(F.col("record_ts").alias("r"), F.col("lat").alias("a"), F.col("lon").alias("o"))
+    # Rows still tied after (record_ts, lat, lon) are resolved by the remaining
+    # columns (nulls first), so reruns keep the same row.
+    rest = [c for c in cols if c not in (KEY, TS, "record_ts", "lat", "lon")]
+    rank = F.struct(
+        F.col("record_ts").alias("r"),
+        F.col("lat").alias("a"),
+        F.col("lon").alias("o"),
+        *[F.col(c).alias(f"t{i}") for i, c in enumerate(rest)],
+    )
     row = F.struct(*[F.col(c).alias(c) for c in cols])
     kept = (
         pings.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))

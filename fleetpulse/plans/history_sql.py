@@ -6,16 +6,22 @@ The tests run both and compare; the Spark jobs compute the same thing with
 skew-safe chunked scans instead.
 """
 
-# Kept pings, their segments and the running monitor state (limit 20 km/h).
-MONITOR_STATES_CTE = """
+# Kept pings: one per vehicle and GPS time with finite coordinates.
+KEPT_CTE = """
 kept AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY vehicle_id, "timestamp" ORDER BY record_ts, lat, lon) AS rn
+            PARTITION BY vehicle_id, "timestamp" ORDER BY record_ts, lat, lon,
+            line_id NULLS FIRST, direction NULLS FIRST, journey_pattern_id NULLS FIRST, time_frame NULLS FIRST,
+            vehicle_journey_id NULLS FIRST, operator NULLS FIRST, congestion NULLS FIRST, delay NULLS FIRST,
+            block_id NULLS FIRST, stop_id NULLS FIRST, at_stop NULLS FIRST) AS rn
         FROM pings
         WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
     ) WHERE rn = 1
-),
+),"""
+
+# Segments and the running monitor state (limit 20 km/h) over a ``kept`` relation.
+STATES_FROM_KEPT_CTE = """
 pairs AS (
     SELECT vehicle_id, "timestamp", lat, lon, line_id,
            lag("timestamp") OVER w AS prev_timestamp,
@@ -70,6 +76,8 @@ horizon AS (
 )
 """
 
+MONITOR_STATES_CTE = KEPT_CTE + STATES_FROM_KEPT_CTE
+
 KEPT_PINGS_SQL = "WITH " + MONITOR_STATES_CTE + " SELECT * FROM kept"
 
 PING_SEGMENTS_SQL = (

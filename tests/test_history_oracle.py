@@ -1,8 +1,7 @@
 """The ping-history jobs against their reference SQL, run by DuckDB on the same tables."""
 
-import pandas as pd
 import pytest
-from conftest import assert_same_rows, duck, to_pandas
+from conftest import assert_same_rows, duck, normalise, to_pandas
 
 from fleetpulse.plans import history as H
 from fleetpulse.plans import history_sql as S
@@ -32,20 +31,6 @@ CASES = [
 ]
 
 
-def normalise(frame: pd.DataFrame) -> pd.DataFrame:
-    """Timestamps as UTC microseconds and dates as ISO text, so both engines compare alike."""
-    out = frame.copy()
-    for col in out.columns:
-        series = out[col]
-        if isinstance(series.dtype, pd.DatetimeTZDtype):
-            series = series.dt.tz_convert("UTC").dt.tz_localize(None)
-        if pd.api.types.is_datetime64_any_dtype(series):
-            out[col] = series.astype("datetime64[us]").astype("int64")
-        elif series.map(lambda v: hasattr(v, "isoformat") and not isinstance(v, str)).any():
-            out[col] = pd.to_datetime(series).astype("datetime64[us]").astype("int64")
-    return out
-
-
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, job, sql, key, which):
