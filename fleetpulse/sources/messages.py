@@ -93,10 +93,11 @@ def text_field(name: str, allow_numbers: bool) -> Column:
 def _structure_reason(value: Column, fields: list[str]) -> Column:
     """Reason from the message shape: empty, not_json, missing_field, null_field; else null."""
     types = [field_type(f) for f in fields]
-    one_object = (
+    one_object = F.coalesce(
         F.col(VARIANT).isNotNull()
         & F.expr(f"schema_of_variant({VARIANT})").startswith("OBJECT")
-        & (F.expr("json_array_length('[' || value || ']')") == 1)
+        & (F.expr("json_array_length('[' || value || ']')") == 1),
+        F.lit(False),
     )
     return (
         F.when(value.rlike(r"^\s*$"), F.lit("empty"))

@@ -1,0 +1,115 @@
+"""Plain-Python decoders for topic messages, used as brute-force checks."""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+
+PING_TEXT = [
+    "line_id", "direction", "journey_pattern_id", "time_frame", "vehicle_journey_id",
+    "operator", "block_id", "vehicle_id", "stop_id",
+]
+PING_DOUBLE = ["congestion", "lon", "lat", "delay"]
+PING_FIELDS = [
+    "timestamp", "line_id", "direction", "journey_pattern_id", "time_frame", "vehicle_journey_id", "operator",
+    "congestion", "lon", "lat", "delay", "block_id", "vehicle_id", "stop_id", "at_stop",
+]
+NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+INTEGER = re.compile(r"^[+-]?[0-9]+$")
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def _load(value):
+    if value.strip() == "":
+        return "empty", None
+    try:
+        obj = json.loads(value, parse_constant=_reject_constant)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_json", None
+    return None, obj
+
+
+def _integer(v, bits, allow_text):
+    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v if lo <= v <= hi else None
+    if isinstance(v, float):
+        return int(v) if math.isfinite(v) and v == int(v) and lo <= v <= hi else None
+    if allow_text and isinstance(v, str) and INTEGER.match(v):
+        n = int(v)
+        return n if lo <= n <= hi else None
+    return None
+
+
+def _double(v, allow_text):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        d = float(v)
+    elif allow_text and isinstance(v, str) and NUMBER.match(v):
+        d = float(v)
+    else:
+        return None
+    return d if math.isfinite(d) else None
+
+
+def _text(v, allow_numbers):
+    if isinstance(v, str):
+        return v
+    if allow_numbers and isinstance(v, (int, float)) and not isinstance(v, bool):
+        return None if isinstance(v, float) else str(v)
+    return None
+
+
+def decode_ping(value):
+    """(reason, fields) for one non-null ping message; reason is None when valid."""
+    reason, obj = _load(value)
+    if reason:
+        return reason, None
+    if any(f not in obj for f in PING_FIELDS):
+        return "missing_field", None
+    if any(obj[f] is None for f in PING_FIELDS):
+        return "null_field", None
+    out = {}
+    for f in PING_FIELDS:
+        v = obj[f]
+        if f == "timestamp":
+            out[f] = _integer(v, 64, True)
+        elif f == "at_stop":
+            out[f] = _integer(v, 32, True)
+        elif f in PING_DOUBLE:
+            out[f] = _double(v, True)
+        else:
+            out[f] = _text(v, True)
+        if out[f] is None and not (f in PING_TEXT and isinstance(v, float)):
+            return "bad_type", None
+    return None, out
+
+
+def decode_alert(value):
+    reason, obj = _load(value)
+    if reason:
+        return reason, None
+    names = ["timestampStart", "timestampFinish", "vehicleId", "eventTimestamp", "cumAvgSpeed"]
+    if any(f not in obj for f in names):
+        return "missing_field", None
+    if any(obj[f] is None for f in names):
+        return "null_field", None
+    out = {
+        "timestampStart": _integer(obj["timestampStart"], 64, False),
+        "timestampFinish": _integer(obj["timestampFinish"], 64, False),
+        "vehicleId": _text(obj["vehicleId"], False),
+        "eventTimestamp": _integer(obj["eventTimestamp"], 64, False),
+        "cumAvgSpeed": _double(obj["cumAvgSpeed"], False),
+    }
+    if any(v is None for v in out.values()):
+        return "bad_type", None
+    return None, out
