@@ -65,6 +65,26 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
+STAGE_CONF = "fleetpulse.stageIntermediates"
+
+
+def stage(df, name: str):
+    """Write an intermediate result under the shared folder and read it back.
+
+    Used where several branches of one job read the same derived rows (the
+    chunked scans join a frame with summaries of itself): the rows are
+    computed once, later steps plan against a plain Parquet scan, and a lost
+    executor re-reads the table instead of recomputing its lineage.  Set
+    ``fleetpulse.stageIntermediates`` to ``false`` to keep one lazy plan.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(STAGE_CONF, "true").lower() != "true":
+        return df
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return os.path.join(shared_dir(spark), "fleetpulse", f"{name}-{uuid.uuid4().hex[:12]}")

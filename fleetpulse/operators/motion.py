@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig
+from fleetpulse.config import MonitorConfig, stage
 from fleetpulse.functions.geo import haversine_km, span_hours
 from fleetpulse.operators.ordered_scan import CHUNK, KEY_FIRST, add_chunks, with_neighbors, with_running
 from fleetpulse.schemas import PING_ROW_COLUMNS
@@ -145,5 +145,12 @@ def _over(cma: Column, limit: Column) -> Column:
 def motion_states(
     kept: DataFrame, cfg: MonitorConfig, target_rows: int, keep: list[str] | None = None
 ) -> DataFrame:
-    """Per kept ping: segment measures plus the running monitor state."""
-    return with_running_cma(with_segments(kept, target_rows, keep), cfg)
+    """Per kept ping: segment measures plus the running monitor state.
+
+    The kept pings and the segments are staged (written once and read back)
+    because each chunked scan reads its input twice.
+    """
+    cols = list(dict.fromkeys([KEY, TS, "lat", "lon", *(keep or [])]))
+    kept = stage(kept.select(*cols), "kept-pings")
+    segs = stage(with_segments(kept, target_rows, keep), "segments")
+    return with_running_cma(segs, cfg)

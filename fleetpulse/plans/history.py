@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MICROS_PER_DAY, MonitorConfig, chunk_rows
+from fleetpulse.config import MICROS_PER_DAY, MonitorConfig, chunk_rows, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.schemas import PING_COLUMNS
@@ -42,7 +42,9 @@ def monitor_states(
 
 def segments(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Segments between consecutive kept pings (the first ping of a vehicle has none)."""
-    segs = M.with_segments(kept_pings(spark, data_dir), chunk_rows(spark), keep)
+    cols = list(dict.fromkeys(["vehicle_id", "timestamp", "lat", "lon", *(keep or [])]))
+    kept = stage(kept_pings(spark, data_dir).select(*cols), "kept-pings")
+    segs = M.with_segments(kept, chunk_rows(spark), keep)
     return segs.where(F.col("prev_timestamp").isNotNull())
 
 

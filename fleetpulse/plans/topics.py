@@ -123,12 +123,14 @@ def csv_speed_alerts(
 ) -> DataFrame:
     """Periodic speed alerts straight from the CSV folder, malformed lines set aside.
 
-    Writes ``quarantine`` (file name, line number, text of malformed lines) and
-    ``alerts`` (JSON lines) under ``output`` and returns the written alerts.
+    Writes ``parsed`` (every line once, typed), ``quarantine`` (file name, line
+    number, text of malformed lines) and ``alerts`` (JSON lines) under
+    ``output`` and returns the written alerts.
     """
     lines = read_ping_lines(spark, data_dir)
-    parsed = PF.parse_lines(lines)
     work = output or new_work_dir(spark, "csv-speed-alerts")
+    write_table(PF.parse_lines(lines), os.path.join(work, "parsed"))
+    parsed = spark.read.parquet(os.path.join(work, "parsed"))
     write_table(parsed.where(~F.col("valid")).select("file_name", "line_no", "line"), os.path.join(work, "quarantine"))
     kept = PF.first_valid_per_vehicle_time(parsed)
     states = M.motion_states(kept, cfg, chunk_rows(spark))
