@@ -87,12 +87,11 @@ def with_segments(kept: DataFrame, target_rows: int, keep: list[str] | None = No
         F.col("lat"), F.col("lon"), F.col("prev_lat"), F.col("prev_lon"), F.col(TS), F.col("prev_timestamp")
     )
     has_prev = F.col("prev_timestamp").isNotNull()
-    return (
-        paired.withColumn("km", F.when(has_prev, km))
-        .withColumn("hours", F.when(has_prev, hours))
-        .withColumn("speed_kmh", F.when(has_prev, speed))
-        .withColumnRenamed(KEY_FIRST, "t0")
-        .drop("_is_first", "_is_last")
+    return paired.select(
+        *[F.col(c).alias("t0") if c == KEY_FIRST else F.col(c) for c in paired.columns if c not in ("_is_first", "_is_last")],
+        F.when(has_prev, km).alias("km"),
+        F.when(has_prev, hours).alias("hours"),
+        F.when(has_prev, speed).alias("speed_kmh"),
     )
 
 
@@ -115,14 +114,14 @@ def with_running_cma(segs: DataFrame, cfg: MonitorConfig) -> DataFrame:
     )
     cma = _mean(F.col("_speed_sum"), F.col("segment_count"))
     cma_before = _mean(F.col("_speed_sum_before"), F.col("segment_count_before"))
-    run = (
-        run.withColumn("cma", cma)
-        .withColumn("over", _over(F.col("cma"), limit))
-        .withColumn(
-            "_prev_over",
-            F.col("prev_timestamp").isNotNull() & _over(cma_before, limit),
-        )
-        .withColumn("_run_start", F.when(F.col("over") & ~F.col("_prev_over"), F.col(TS)))
+    over = _over(cma, limit)
+    prev_over = F.col("prev_timestamp").isNotNull() & _over(cma_before, limit)
+    kept_cols = [c for c in run.columns if c not in ("_speed_sum", "_speed_sum_before", "segment_count_before")]
+    run = run.select(
+        *kept_cols,
+        cma.alias("cma"),
+        over.alias("over"),
+        F.when(over & ~prev_over, F.col(TS)).alias("_run_start"),
     )
     run = with_running(run, [KEY], [TS], {"_breach_from": ("max", "_run_start")})
     zero = F.lit(0).cast("long")
@@ -130,7 +129,7 @@ def with_running_cma(segs: DataFrame, cfg: MonitorConfig) -> DataFrame:
         *[c for c in run.columns if not c.startswith("_") or c == CHUNK],
         F.when(F.col("over"), F.col("_breach_from")).otherwise(zero).alias("breach_start"),
         F.when(F.col("over"), F.col(TS)).otherwise(zero).alias("breach_finish"),
-    ).drop("_speed_sum", "_speed_sum_before", "segment_count_before")
+    )
 
 
 def _mean(total: Column, count: Column) -> Column:

@@ -105,13 +105,13 @@ def with_neighbors(
     prev = prev or {}
     nxt = nxt or {}
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    inner = df.withColumn(IS_FIRST, F.lag(F.lit(1)).over(w).isNull()).withColumn(
-        IS_LAST, F.lead(F.lit(1)).over(w).isNull()
+    inner = df.select(
+        "*",
+        F.lag(F.lit(1)).over(w).isNull().alias(IS_FIRST),
+        F.lead(F.lit(1)).over(w).isNull().alias(IS_LAST),
+        *[F.lag(src).over(w).alias(out) for out, src in prev.items()],
+        *[F.lead(src).over(w).alias(out) for out, src in nxt.items()],
     )
-    for out, src in prev.items():
-        inner = inner.withColumn(out, F.lag(src).over(w))
-    for out, src in nxt.items():
-        inner = inner.withColumn(out, F.lead(src).over(w))
 
     ordering = _order_struct(order)
     aggs = []
@@ -130,12 +130,14 @@ def with_neighbors(
         carried.append(F.lead("_first").over(ws).alias("_carry_next"))
     summary = summary.select(*carried)
 
-    out = inner.join(summary, [*keys, CHUNK], "inner")
-    for name, src in prev.items():
-        out = out.withColumn(name, F.when(F.col(IS_FIRST), F.col(f"_carry_prev.{src}")).otherwise(F.col(name)))
-    for name, src in nxt.items():
-        out = out.withColumn(name, F.when(F.col(IS_LAST), F.col(f"_carry_next.{src}")).otherwise(F.col(name)))
-    return out.drop(*[c for c in ("_carry_prev", "_carry_next") if c in out.columns])
+    joined = inner.join(summary, [*keys, CHUNK], "inner")
+    replaced = {
+        **{name: F.when(F.col(IS_FIRST), F.col(f"_carry_prev.{src}")).otherwise(F.col(name)) for name, src in prev.items()},
+        **{name: F.when(F.col(IS_LAST), F.col(f"_carry_next.{src}")).otherwise(F.col(name)) for name, src in nxt.items()},
+    }
+    return joined.select(
+        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in joined.columns if c not in ("_carry_prev", "_carry_next")]
+    )
 
 
 def with_running(
@@ -158,11 +160,12 @@ def with_running(
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
-    inner = df.withColumn(IS_LAST, F.lead(F.lit(1)).over(w).isNull())
+    window_cols = [F.lead(F.lit(1)).over(w).isNull().alias(IS_LAST)]
     for name, (fn, src) in aggs.items():
-        inner = inner.withColumn(f"_in_{name}", fns[fn](F.col(src)).over(upto))
+        window_cols.append(fns[fn](F.col(src)).over(upto).alias(f"_in_{name}"))
         if exclusive:
-            inner = inner.withColumn(f"_inb_{name}", fns[fn](F.col(src)).over(before))
+            window_cols.append(fns[fn](F.col(src)).over(before).alias(f"_inb_{name}"))
+    inner = df.select("*", *window_cols)
 
     ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     totals = inner.where(F.col(IS_LAST)).select(
@@ -170,14 +173,16 @@ def with_running(
         CHUNK,
         *[fns[_COMBINE_CARRY[fn]](F.col(f"_in_{name}")).over(ws).alias(f"_carry_{name}") for name, (fn, _) in aggs.items()],
     )
-    out = inner.join(totals, [*keys, CHUNK], "inner")
+    joined = inner.join(totals, [*keys, CHUNK], "inner")
+    outputs = []
     for name, (fn, _) in aggs.items():
         carry = F.col(f"_carry_{name}")
-        out = out.withColumn(name, _combine(fn, carry, F.col(f"_in_{name}")))
+        outputs.append(_combine(fn, carry, F.col(f"_in_{name}")).alias(name))
         if exclusive:
-            out = out.withColumn(f"{name}_before", _combine(fn, carry, F.col(f"_inb_{name}")))
-    drop = [c for c in out.columns if c.startswith(("_in_", "_inb_", "_carry_"))]
-    return out.drop(*drop, IS_LAST)
+            outputs.append(_combine(fn, carry, F.col(f"_inb_{name}")).alias(f"{name}_before"))
+    helpers = {IS_LAST, *[c for c in joined.columns if c.startswith(("_in_", "_inb_", "_carry_"))]}
+    produced = {name for name in aggs} | ({f"{name}_before" for name in aggs} if exclusive else set())
+    return joined.select(*[c for c in joined.columns if c not in helpers and c not in produced], *outputs)
 
 
 def _combine(fn: str, carry: Column, inner: Column) -> Column:
