@@ -178,3 +178,21 @@ def test_approximations_within_bounds(spark, small_dir):
             assert v not in top.index
     for v, row in top.iterrows():
         assert abs(row["est_rows"] - counts[v]) <= 0.001 * total
+
+
+def test_csv_arrival_order_state_matches_sequential_fold(spark, odd_dir):
+    from fleetpulse.plans.topics import parse_ping_lines
+
+    lines = to_pandas(parse_ping_lines(spark, odd_dir))
+    lines = lines[lines["valid"].astype(bool)].copy()
+    lines["_name"] = lines["file_name"].map(lambda s: s.encode("utf-8"))
+    lines = lines.sort_values(["vehicle_id", "_name", "line_no"])
+    got = to_pandas(replay.csv_arrival_order_state(spark, odd_dir)).set_index("vehicle_id")
+    assert len(got) == lines["vehicle_id"].nunique()
+    for v, group in lines.groupby("vehicle_id"):
+        rows = list(zip(group["line_no"], group["timestamp"].astype("int64"), group["lat"], group["lon"]))
+        n, cma, _ = _fold(rows)
+        mine = got.loc[v]
+        assert mine["count"] == n and mine["last_timestamp"] == rows[-1][1]
+        assert mine["last_file"] == group["file_name"].iloc[-1] and mine["last_line_no"] == group["line_no"].iloc[-1]
+        assert _close(float(mine["cma"]), float(cma), rel=1e-6), (v, mine["cma"], cma)

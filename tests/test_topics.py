@@ -135,3 +135,30 @@ def test_encoded_alerts_round_trip(spark, small_dir):
     pd.testing.assert_frame_equal(
         decoded[alerts.columns].sort_values(key).reset_index(drop=True), alerts.sort_values(key).reset_index(drop=True)
     )
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_cadence_gaps_and_reconciliation(spark, request, which):
+    from fleetpulse.plans.history import batch_speed_alerts
+
+    data_dir = request.getfixturevalue(which)
+    archive = to_pandas(topics.archive_alert_topic(spark, data_dir)).sort_values(["vehicleId", "eventTimestamp"])
+    want = set()
+    for v, group in archive.groupby("vehicleId"):
+        rows = list(zip(group["eventTimestamp"], group["timestampStart"]))
+        for (t1, s1), (t2, s2) in zip(rows, rows[1:]):
+            if s1 == s2 and t2 - t1 > 35:
+                want.add((v, s1, t1, t2, t2 - t1))
+    gaps = to_pandas(topics.alert_cadence_gaps(spark, data_dir))
+    assert set(map(tuple, gaps[["vehicleId", "timestampStart", "gap_from", "gap_to", "gap_s"]].values.tolist())) == want
+
+    recomputed = to_pandas(batch_speed_alerts(spark, data_dir))
+    rec = to_pandas(topics.reconcile_alert_archive(spark, data_dir)).set_index("vehicleId")
+    vehicles = set(archive["vehicleId"]) | set(recomputed["vehicleId"])
+    assert set(rec.index) == vehicles
+    for v in vehicles:
+        a = archive[archive["vehicleId"] == v]
+        r = recomputed[recomputed["vehicleId"] == v]
+        assert rec.loc[v, "archived"] == len(a) and rec.loc[v, "recomputed"] == len(r)
+        status = "both" if len(a) and len(r) else ("archive_only" if len(a) else "recomputed_only")
+        assert rec.loc[v, "status"] == status
