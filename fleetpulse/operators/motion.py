@@ -58,6 +58,23 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
+def dedupe_positions(pings: DataFrame) -> DataFrame:
+    """The kept ping's position per vehicle and GPS time: ``vehicle_id, timestamp, lat, lon``.
+
+    Same choice as :func:`dedupe_pings` (rows tied on record_ts, lat and lon
+    share their position), but it reads only the five columns it needs, so
+    the Parquet scan prunes the rest.
+    """
+    pick = F.min(F.struct(F.col("record_ts").alias("r"), F.col("lat").alias("lat"), F.col("lon").alias("lon")))
+    return (
+        pings.select(KEY, TS, "record_ts", "lat", "lon")
+        .where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
+        .groupBy(KEY, TS)
+        .agg(pick.alias("_p"))
+        .select(KEY, TS, "_p.lat", "_p.lon")
+    )
+
+
 def segment_speed(lat: Column, lon: Column, prev_lat: Column, prev_lon: Column, ts: Column, prev_ts: Column):
     """(km, hours, speed_kmh) of the segment from the previous ping to this one."""
     km = haversine_km(prev_lat, prev_lon, lat, lon)

@@ -37,13 +37,20 @@ def monitor_states(
     target_rows: int | None = None,
 ) -> DataFrame:
     """Per kept ping: segment, running CMA, over flag and breach bounds."""
-    return M.motion_states(kept_pings(spark, data_dir), cfg, chunk_rows(spark, target_rows), keep)
+    return M.motion_states(_positions(spark, data_dir, keep), cfg, chunk_rows(spark, target_rows), keep)
+
+
+def _positions(spark: SparkSession, data_dir: str, keep: list[str] | None) -> DataFrame:
+    """Kept pings with only the columns a scan needs (a narrower read when nothing else is kept)."""
+    if not keep:
+        return M.dedupe_positions(read_pings(spark, data_dir))
+    return kept_pings(spark, data_dir)
 
 
 def segments(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Segments between consecutive kept pings (the first ping of a vehicle has none)."""
     cols = list(dict.fromkeys(["vehicle_id", "timestamp", "lat", "lon", *(keep or [])]))
-    kept = stage(kept_pings(spark, data_dir).select(*cols), "kept-pings")
+    kept = stage(_positions(spark, data_dir, keep).select(*cols), "kept-pings")
     segs = M.with_segments(kept, chunk_rows(spark), keep)
     return segs.where(F.col("prev_timestamp").isNotNull())
 

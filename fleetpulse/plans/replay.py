@@ -81,7 +81,7 @@ def custom_vehicle_fold(spark: SparkSession, data_dir: str, rule=None) -> DataFr
     """
     rule = rule or peak_and_distance_rule()
     ship_package(spark)
-    segs = M.with_segments(M.dedupe_pings(read_pings(spark, data_dir)), chunk_rows(spark))
+    segs = M.with_segments(M.dedupe_positions(read_pings(spark, data_dir)), chunk_rows(spark))
     return fold_vehicles(segs.drop("_key_first"), rule)
 
 
@@ -110,7 +110,7 @@ def saved_state_rows(states: DataFrame) -> DataFrame:
 def resume_speed_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Alerts after a restart: saved states continued with the new pings, checked every interval."""
     states = read_vehicle_states(spark, data_dir)
-    kept = M.dedupe_pings(read_pings(spark, data_dir))
+    kept = M.dedupe_positions(read_pings(spark, data_dir))
     resumed = continue_monitor(saved_state_rows(states), kept, cfg, chunk_rows(spark))
     usable = read_pings(spark, data_dir).where(M.is_finite(F.col("lat")) & M.is_finite(F.col("lon")))
     latest = usable.select("timestamp").unionByName(states.select(F.col("currentEvent.timestamp").alias("timestamp")))
