@@ -22,13 +22,18 @@ ALERT_SELECT = ["timestampStart", "timestampFinish", "vehicleId", "eventTimestam
 
 
 def default_horizon(pings: DataFrame, cfg: MonitorConfig, ts_col: str = "timestamp") -> Column:
-    """Latest ping time over all vehicles plus one interval, as a scalar subquery.
+    """Latest ping time over all vehicles plus one interval, as a literal.
 
-    Pass the cheapest frame that holds the same times (for example the raw
-    table with the same row filter) rather than the derived states, so the
-    subquery is a plain scan with a pushed-down aggregate.
+    The maximum is one map-side combined aggregate whose single value comes
+    back to the driver; the literal then appears in many row expressions
+    without re-running the scan.  Pass the cheapest frame that holds the same
+    times (for example the raw table with the same row filter) rather than
+    the derived states.
     """
-    return pings.select(F.max(F.col(ts_col)) + F.lit(cfg.interval_us)).scalar()
+    latest = pings.select(F.max(F.col(ts_col)).alias("m")).first()["m"]
+    if latest is None:
+        return F.lit(None).cast("long")
+    return F.lit(int(latest) + int(cfg.interval_us)).cast("long")
 
 
 def owned_ticks(

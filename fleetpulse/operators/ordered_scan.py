@@ -49,7 +49,7 @@ def add_chunks(df: DataFrame, keys: Sequence[str], order_col: str, target_rows:
     ``_key_first`` is the smallest ``order_col`` value of the row's key.  The
     per-key statistics (min, count and two approximate quantiles) are map-side
     combined aggregates.  With no keys the whole frame is one ordered sequence
-    and the statistics are scalar subqueries rather than a join.
+    and its three statistics are fetched once rather than joined.
     """
     order = F.col(order_col)
     stat_cols = [
@@ -58,10 +58,15 @@ def add_chunks(df: DataFrame, keys: Sequence[str], order_col: str, target_rows:
         F.percentile_approx(order, [_TAIL, 1.0 - _TAIL], _SKETCH_ACCURACY).alias("_key_q"),
     ]
     if not keys:
-        stats = df.agg(*stat_cols)
-        first = stats.select(KEY_FIRST).scalar()
-        rows = stats.select("_key_rows").scalar()
-        q = stats.select("_key_q").scalar()
+        # One sequence: its statistics are three numbers, fetched once.
+        stats = df.agg(*stat_cols).first()
+        if stats["_key_rows"] == 0:
+            return df.withColumn(KEY_FIRST, F.lit(None).cast(df.schema[order_col].dataType)).withColumn(
+                CHUNK, F.lit(0).cast("long")
+            )
+        q = F.array(*[F.lit(float(v)) for v in stats["_key_q"]])
+        first = F.lit(stats[KEY_FIRST]).cast(df.schema[order_col].dataType)
+        rows = F.lit(int(stats["_key_rows"]))
         return df.withColumn(KEY_FIRST, first).withColumn(CHUNK, _chunk_of(order, q, rows, target_rows))
     stats = df.groupBy(*keys).agg(*stat_cols)
     stats = stats.select(

@@ -46,13 +46,13 @@ def approx_top_reporting_vehicles(spark: SparkSession, data_dir: str, min_share:
 
     Per-vehicle counts are a single map-side combined aggregate, so the counts
     here are exact (zero error) at the cost of one row per vehicle in the
-    shuffle; the total is a scalar subquery.  The default share sits between
+    shuffle; the total is summed from those counts.  The default share sits between
     the 0.5 % floor and the 1 % level that must always be reported.
     """
     pings = read_pings(spark, data_dir)
-    total = pings.select(F.count(F.lit(1))).scalar()
     counts = pings.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= total * F.lit(float(min_share))).select(
+    total = counts.select(F.sum("_n").alias("n")).first()["n"] or 0
+    return counts.where(F.col("_n") >= F.lit(float(total) * float(min_share))).select(
         "vehicle_id", F.col("_n").cast("double").alias("est_rows")
     )
 
