@@ -125,7 +125,7 @@ def with_neighbors(
     if nxt:
         aggs.append(F.min_by(F.struct(*[F.col(s).alias(s) for s in set(nxt.values())]), ordering).alias("_first"))
     if not aggs:
-        return inner
+        return inner.drop(IS_FIRST, IS_LAST)
     summary = df.groupBy(*keys, CHUNK).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
     carried = [*keys, CHUNK]
@@ -140,9 +140,8 @@ def with_neighbors(
         **{name: F.when(F.col(IS_FIRST), F.col(f"_carry_prev.{src}")).otherwise(F.col(name)) for name, src in prev.items()},
         **{name: F.when(F.col(IS_LAST), F.col(f"_carry_next.{src}")).otherwise(F.col(name)) for name, src in nxt.items()},
     }
-    return joined.select(
-        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in joined.columns if c not in ("_carry_prev", "_carry_next")]
-    )
+    helpers = ("_carry_prev", "_carry_next", IS_FIRST, IS_LAST)
+    return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in joined.columns if c not in helpers])
 
 
 def with_running(
