@@ -13,7 +13,7 @@ The monitor's arithmetic, per vehicle in GPS-time order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import MonitorConfig, stage
@@ -118,10 +118,8 @@ def with_running_cma(segs: DataFrame, cfg: MonitorConfig) -> DataFrame:
     Input is the output of ``with_segments`` (it still carries ``_chunk``).
     The running sum and count come from a chunked scan; the over flag of the
     previous ping comes from the same scan's "before" values, so run starts
-    are found without a second pass over neighbours.  The breach start is the
-    running maximum of run-start times, which is the start of the current run.
+    are found without a second pass over neighbours.
     """
-    limit = F.lit(float(cfg.limit_kmh))
     run = with_running(
         segs,
         [KEY],
@@ -129,6 +127,17 @@ def with_running_cma(segs: DataFrame, cfg: MonitorConfig) -> DataFrame:
         {"_speed_sum": ("sum", "speed_kmh"), "segment_count": ("count", "speed_kmh")},
         exclusive=True,
     )
+    return states_from_sums(run, cfg)
+
+
+def states_from_sums(run: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    """Monitor state from running speed sums and counts (inclusive and "before").
+
+    The breach start is the running maximum of run-start times (a ping that is
+    over while the ping before it was not), which is the start of the current
+    run.
+    """
+    limit = F.lit(float(cfg.limit_kmh))
     cma = _mean(F.col("_speed_sum"), F.col("segment_count"))
     cma_before = _mean(F.col("_speed_sum_before"), F.col("segment_count_before"))
     over = _over(cma, limit)
@@ -149,6 +158,105 @@ def with_running_cma(segs: DataFrame, cfg: MonitorConfig) -> DataFrame:
     )
 
 
+def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None = None) -> DataFrame:
+    """``with_segments`` and the running speed sum and count in one chunked pass.
+
+    Within each (vehicle, chunk) one window gives the previous and next ping
+    and the running sum and count of the in-chunk segment speeds.  A summary
+    row per chunk (first and last ping, in-chunk totals) then yields, with a
+    small window over chunks, the segment that crosses into the chunk and the
+    totals of all earlier chunks.  Every row's running value is
+    ``carry + (cross + in_chunk)``, formed so that the last row of a chunk and
+    the carry of the next chunk are the same floating-point number.
+    Adds the columns of ``with_segments`` plus ``_speed_sum``,
+    ``segment_count``, ``_speed_sum_before`` and ``segment_count_before``.
+    """
+    cols = list(dict.fromkeys([KEY, TS, "lat", "lon", *(keep or [])]))
+    chunked = add_chunks(kept.select(*cols), [KEY], TS, target_rows)
+    w = Window.partitionBy(KEY, CHUNK).orderBy(TS)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    paired = chunked.select(
+        "*",
+        F.lag(TS).over(w).alias("_ip_ts"),
+        F.lag("lat").over(w).alias("_ip_lat"),
+        F.lag("lon").over(w).alias("_ip_lon"),
+        F.lead(TS).over(w).alias("_in_next"),
+    )
+    in_speed = segment_speed(
+        F.col("lat"), F.col("lon"), F.col("_ip_lat"), F.col("_ip_lon"), F.col(TS), F.col("_ip_ts")
+    )[2]
+    paired = paired.select("*", F.when(F.col("_ip_ts").isNotNull(), in_speed).alias("_in_speed"))
+    windowed = paired.select(
+        "*",
+        F.sum("_in_speed").over(upto).alias("_in_sum"),
+        F.count("_in_speed").over(upto).alias("_in_cnt"),
+        F.sum("_in_speed").over(before).alias("_inb_sum"),
+        F.count("_in_speed").over(before).alias("_inb_cnt"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+    )
+
+    point = F.struct(F.col(TS).alias("ts"), F.col("lat").alias("lat"), F.col("lon").alias("lon"))
+    ends = chunked.groupBy(KEY, CHUNK).agg(F.min_by(point, TS).alias("_first"), F.max_by(point, TS).alias("_last"))
+    totals = windowed.where(F.col("_is_last")).select(KEY, CHUNK, F.col("_in_sum").alias("_t_sum"), F.col("_in_cnt").alias("_t_cnt"))
+    ws = Window.partitionBy(KEY).orderBy(CHUNK)
+    linked = ends.join(totals, [KEY, CHUNK], "inner").select(
+        KEY, CHUNK, "_first", "_t_sum", "_t_cnt", F.lag("_last").over(ws).alias("_pl"), F.lead("_first.ts").over(ws).alias("_nf_ts")
+    )
+    cross = F.when(
+        F.col("_pl").isNotNull(),
+        segment_speed(
+            F.col("_first.lat"), F.col("_first.lon"), F.col("_pl.lat"), F.col("_pl.lon"), F.col("_first.ts"), F.col("_pl.ts")
+        )[2],
+    )
+    linked = linked.select("*", cross.alias("_cross"))
+    chunk_sum = _add(F.col("_cross"), F.col("_t_sum"))
+    chunk_cnt = F.when(F.col("_cross").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long") + F.col("_t_cnt")
+    earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
+    linked = linked.select(
+        KEY,
+        CHUNK,
+        "_pl",
+        "_nf_ts",
+        "_cross",
+        F.sum(chunk_sum).over(earlier).alias("_carry_sum"),
+        F.sum(chunk_cnt).over(earlier).alias("_carry_cnt"),
+    )
+
+    rows = windowed.join(linked, [KEY, CHUNK], "inner")
+    first = F.col("_ip_ts").isNull()
+    prev_ts = F.when(first, F.col("_pl.ts")).otherwise(F.col("_ip_ts"))
+    prev_lat = F.when(first, F.col("_pl.lat")).otherwise(F.col("_ip_lat"))
+    prev_lon = F.when(first, F.col("_pl.lon")).otherwise(F.col("_ip_lon"))
+    km, hours, speed = segment_speed(F.col("lat"), F.col("lon"), prev_lat, prev_lon, F.col(TS), prev_ts)
+    has_prev = prev_ts.isNotNull()
+    cross_n = F.when(F.col("_cross").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    carry_n = F.coalesce(F.col("_carry_cnt"), F.lit(0).cast("long"))
+    sum_before = F.when(first, F.col("_carry_sum")).otherwise(_add(F.col("_carry_sum"), _add(F.col("_cross"), F.col("_inb_sum"))))
+    cnt_before = F.when(first, carry_n).otherwise(carry_n + cross_n + F.col("_inb_cnt"))
+    return rows.select(
+        *cols,
+        CHUNK,
+        F.col(KEY_FIRST).alias("t0"),
+        prev_ts.alias("prev_timestamp"),
+        prev_lat.alias("prev_lat"),
+        prev_lon.alias("prev_lon"),
+        F.coalesce(F.col("_in_next"), F.col("_nf_ts")).alias("next_timestamp"),
+        F.when(has_prev, km).alias("km"),
+        F.when(has_prev, hours).alias("hours"),
+        F.when(has_prev, speed).alias("speed_kmh"),
+        _add(F.col("_carry_sum"), _add(F.col("_cross"), F.col("_in_sum"))).alias("_speed_sum"),
+        (carry_n + cross_n + F.col("_in_cnt")).alias("segment_count"),
+        sum_before.alias("_speed_sum_before"),
+        cnt_before.alias("segment_count_before"),
+    )
+
+
+def _add(a: Column, b: Column) -> Column:
+    """a + b where a missing term counts as absent (null only when both are)."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
 def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total / count.cast("double")).otherwise(F.lit(0.0))
 
@@ -163,10 +271,11 @@ def motion_states(
 ) -> DataFrame:
     """Per kept ping: segment measures plus the running monitor state.
 
-    The kept pings and the segments are staged (written once and read back)
-    because each chunked scan reads its input twice.
+    The kept pings and the segments with their running sums are staged
+    (written once and read back) because each chunked scan reads its input
+    twice.
     """
     cols = list(dict.fromkeys([KEY, TS, "lat", "lon", *(keep or [])]))
     kept = stage(kept.select(*cols), "kept-pings")
-    segs = stage(with_segments(kept, target_rows, keep), "segments")
-    return with_running_cma(segs, cfg)
+    segs = stage(segments_with_sums(kept, target_rows, keep), "segments")
+    return states_from_sums(segs, cfg)
