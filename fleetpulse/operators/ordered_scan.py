@@ -48,8 +48,12 @@ def add_chunks(df: DataFrame, keys: Sequence[str], order_col: str, target_rows:
 
     ``_key_first`` is the smallest ``order_col`` value of the row's key.  The
     per-key statistics (min, count and two approximate quantiles) are map-side
-    combined aggregates.  With no keys the whole frame is one ordered sequence
-    and its three statistics are fetched once rather than joined.
+    combined aggregates with one row per key.  Joining them back is left to
+    adaptive execution, which broadcasts the table when its measured size is
+    small and otherwise splits a hot key's partition in the sort-merge join
+    (skew-join handling), so no task receives a whole hot key.  With no keys
+    the whole frame is one ordered sequence and its three statistics are
+    fetched once rather than joined.
     """
     order = F.col(order_col)
     stat_cols = [
