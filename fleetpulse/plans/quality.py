@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig, chunk_rows, ship_package
-from fleetpulse.functions.geo import EARTH_RADIUS_KM, MICROS_PER_HOUR_D
+from fleetpulse.config import MonitorConfig, chunk_rows, ship_package, stage
 from fleetpulse.operators import motion as M
+from fleetpulse.operators.greedy import greedy_speed_filter
 from fleetpulse.operators.ordered_scan import add_chunks, with_running
 from fleetpulse.operators.quantiles import exact_quantiles
 from fleetpulse.plans.history import DEFAULT_MAX_KMH, hour_start_from_micros
-from fleetpulse.schemas import PING_COLUMNS, PING_ROW, PING_ROW_COLUMNS
+from fleetpulse.schemas import PING_COLUMNS, PING_ROW_COLUMNS
 from fleetpulse.sources.sinks import write_table
 from fleetpulse.sources.tables import read_pings, read_vehicle_states
 
@@ -132,53 +129,17 @@ def clean_gps_tracks(
 ) -> DataFrame:
     """Each vehicle's track without repeats, lost fixes at (0, 0) and impossible jumps.
 
-    Acceptance depends on the last *accepted* ping, a strictly sequential rule,
-    so this job streams each vehicle's kept pings in time order through
-    ``mapInPandas``: rows are hash-partitioned by vehicle and sorted within
-    partitions, and the Python side keeps one anchor per vehicle while Arrow
-    batches flow through, never materialising a vehicle's history.
+    Walking a vehicle's kept pings in time order, the first is accepted and each
+    later one is accepted when the speed from the last accepted ping is at most
+    ``max_kmh``.  The walk runs chunk by chunk in parallel with a settling loop
+    (:func:`fleetpulse.operators.greedy.greedy_speed_filter`); the accepted keys
+    then select the full kept rows.
     """
     kept = M.dedupe_pings(read_pings(spark, data_dir)).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    ordered = kept.repartition("vehicle_id").sortWithinPartitions("vehicle_id", "timestamp")
-    limit = float(max_kmh)
-
-    def accept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
-        anchor_vehicle, anchor = None, None
-        for pdf in batches:
-            keep = np.zeros(len(pdf), dtype=bool)
-            vids = pdf["vehicle_id"].to_numpy()
-            ts = pdf["timestamp"].to_numpy()
-            lat = pdf["lat"].to_numpy()
-            lon = pdf["lon"].to_numpy()
-            for i in range(len(pdf)):
-                if vids[i] != anchor_vehicle:
-                    anchor_vehicle, anchor = vids[i], (ts[i], lat[i], lon[i])
-                    keep[i] = True
-                    continue
-                speed = _speed_kmh(anchor, (ts[i], lat[i], lon[i]))
-                if speed <= limit:
-                    keep[i] = True
-                    anchor = (ts[i], lat[i], lon[i])
-            yield pdf[keep]
-
+    kept = stage(kept, "kept-full")
     ship_package(spark)
-    cleaned = ordered.mapInPandas(accept, PING_ROW)
+    accepted = greedy_speed_filter(kept.select("vehicle_id", "timestamp", "lat", "lon"), max_kmh, chunk_rows(spark))
+    cleaned = kept.join(accepted, ["vehicle_id", "timestamp"], "left_semi").select(*PING_ROW_COLUMNS)
     if output is not None:
         write_table(cleaned, output)
     return cleaned
-
-
-def _speed_kmh(a, b) -> float:
-    """Speed between two (time µs, lat, lon) fixes, with the monitor's capped haversine."""
-    import math
-
-    dlat = math.radians(b[1] - a[1]) / 2
-    dlon = math.radians(b[2] - a[2]) / 2
-    h = math.sin(dlat) * math.sin(dlat) + math.sin(dlon) * math.sin(dlon) * math.cos(math.radians(a[1])) * math.cos(
-        math.radians(b[1])
-    )
-    h = min(h, 1.0)
-    km = EARTH_RADIUS_KM * (2 * math.atan2(math.sqrt(h), math.sqrt(1 - h)))
-    return km / ((b[0] - a[0]) / MICROS_PER_HOUR_D)

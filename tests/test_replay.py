@@ -196,3 +196,14 @@ def test_csv_arrival_order_state_matches_sequential_fold(spark, odd_dir):
         assert mine["count"] == n and mine["last_timestamp"] == rows[-1][1]
         assert mine["last_file"] == group["file_name"].iloc[-1] and mine["last_line_no"] == group["line_no"].iloc[-1]
         assert _close(float(mine["cma"]), float(cma), rel=1e-6), (v, mine["cma"], cma)
+
+
+def test_clean_tracks_with_tiny_chunks(spark, odd_dir):
+    """The settling loop gives the sequential answer even when every chunk holds a few pings."""
+    spark.conf.set("fleetpulse.scan.chunkRows", "3")
+    try:
+        small = to_pandas(quality.clean_gps_tracks(spark, odd_dir))
+    finally:
+        spark.conf.unset("fleetpulse.scan.chunkRows")
+    whole = to_pandas(quality.clean_gps_tracks(spark, odd_dir))
+    assert set(zip(small["vehicle_id"], small["timestamp"])) == set(zip(whole["vehicle_id"], whole["timestamp"]))
