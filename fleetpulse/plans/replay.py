@@ -138,19 +138,32 @@ def upsert_pings(spark: SparkSession, table: str, new_rows: DataFrame) -> tuple[
     """
     current = latest_version(spark, table)
     old = spark.read.parquet(current) if current else None
-    merged = M.dedupe_pings(new_rows if old is None else old.unionByName(new_rows.select(*PING_ROW_COLUMNS)))
+    new_rows = new_rows.select(*PING_ROW_COLUMNS)
+    if old is None:
+        merged = M.dedupe_pings(new_rows)
+    else:
+        # Only vehicles that received rows can change; the others are copied as they are.
+        touched = new_rows.select("vehicle_id").distinct()
+        untouched = old.join(touched, "vehicle_id", "left_anti")
+        redone = M.dedupe_pings(old.join(touched, "vehicle_id", "left_semi").unionByName(new_rows))
+        merged = untouched.unionByName(redone).select(*PING_ROW_COLUMNS)
     target = version_path(table, next_version(spark, table))
     write_table(merged, target)
     merged = spark.read.parquet(target)
     if old is None:
         changed = merged.limit(0).select("vehicle_id", F.col("timestamp").alias("earliest_change"))
     else:
-        changed = _changed_history(old, merged)
+        changed = _changed_history(old, merged, new_rows.select("vehicle_id").distinct())
     return target, changed
 
 
-def _changed_history(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Vehicles with a kept row added, replaced or removed before their previous latest time."""
+def _changed_history(old: DataFrame, new: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Vehicles with a kept row added, replaced or removed before their previous latest time.
+
+    Only ``candidates`` (the vehicles that received rows) are compared.
+    """
+    old = old.join(candidates, "vehicle_id", "left_semi").select(*PING_ROW_COLUMNS)
+    new = new.join(candidates, "vehicle_id", "left_semi").select(*PING_ROW_COLUMNS)
     diff = new.exceptAll(old).unionByName(old.exceptAll(new)).select("vehicle_id", "timestamp")
     latest = old.groupBy("vehicle_id").agg(F.max("timestamp").alias("_latest"))
     return (
@@ -196,31 +209,56 @@ def incremental_speed_alerts(
     alerts1 = A.alerts_from_states(states1, cfg, A.default_horizon(first, cfg))
     write_table(alerts1, os.path.join(work, "alerts", "v0"))
 
-    second_path, _ = upsert_pings(spark, ping_table, pings.where(~early))
-    return update_alerts(spark, os.path.join(work, "alerts"), spark.read.parquet(first_path), spark.read.parquet(second_path), cfg)
+    late = pings.where(~early)
+    second_path, _ = upsert_pings(spark, ping_table, late)
+    return update_alerts(
+        spark,
+        os.path.join(work, "alerts"),
+        spark.read.parquet(first_path),
+        spark.read.parquet(second_path),
+        cfg,
+        candidates=late.select("vehicle_id").distinct(),
+    )
 
 
-def update_alerts(spark: SparkSession, alert_table: str, before: DataFrame, after: DataFrame, cfg: MonitorConfig) -> DataFrame:
+def update_alerts(
+    spark: SparkSession,
+    alert_table: str,
+    before: DataFrame,
+    after: DataFrame,
+    cfg: MonitorConfig,
+    candidates: DataFrame | None = None,
+) -> DataFrame:
     """Write the next version of the alert table for the kept pings ``after``.
 
-    Affected vehicles are those with any kept row added, replaced or removed,
-    plus those whose last state before was over the limit.  Their alerts are
+    Affected vehicles are those with any kept row added, replaced or removed
+    (only ``candidates`` are compared when given), plus those whose last state
+    before was over the limit: their last alert then ends at their last ping,
+    because the final check always reads the final state.  Their alerts are
     recomputed over their whole history with the new horizon; the other
     vehicles' rows are copied.  Running it again on the same input gives the
     same table.
     """
     target_rows = chunk_rows(spark)
-    touched = after.exceptAll(before).unionByName(before.exceptAll(after)).select("vehicle_id").distinct()
+    if candidates is not None:
+        before_c = before.join(candidates, "vehicle_id", "left_semi")
+        after_c = after.join(candidates, "vehicle_id", "left_semi")
+    else:
+        before_c, after_c = before, after
+    before_c, after_c = before_c.select(*PING_ROW_COLUMNS), after_c.select(*PING_ROW_COLUMNS)
+    touched = after_c.exceptAll(before_c).unionByName(before_c.exceptAll(after_c)).select("vehicle_id").distinct()
+    old = spark.read.parquet(latest_version(spark, alert_table))
+    last_alert = old.groupBy("vehicleId").agg(F.max_by("timestampFinish", "eventTimestamp").alias("_finish"))
+    last_ping = before.groupBy("vehicle_id").agg(F.max("timestamp").alias("_last"))
     open_before = (
-        M.motion_states(before, cfg, target_rows)
-        .where(F.col("next_timestamp").isNull() & F.col("over"))
+        last_alert.join(last_ping, last_alert["vehicleId"] == last_ping["vehicle_id"], "inner")
+        .where(F.col("_finish") == F.col("_last"))
         .select("vehicle_id")
     )
     affected = touched.unionByName(open_before).distinct()
     redo = after.join(affected, "vehicle_id", "left_semi")
     states = M.motion_states(redo, cfg, target_rows)
     fresh = A.alerts_from_states(states, cfg, A.default_horizon(after, cfg))
-    old = spark.read.parquet(latest_version(spark, alert_table))
     kept_old = old.join(affected.withColumnRenamed("vehicle_id", "vehicleId"), "vehicleId", "left_anti")
     target = version_path(alert_table, next_version(spark, alert_table))
     write_table(kept_old.select(*ALERT_COLUMNS).unionByName(fresh.select(*ALERT_COLUMNS)), target)
