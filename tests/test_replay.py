@@ -207,3 +207,22 @@ def test_clean_tracks_with_tiny_chunks(spark, odd_dir):
         spark.conf.unset("fleetpulse.scan.chunkRows")
     whole = to_pandas(quality.clean_gps_tracks(spark, odd_dir))
     assert set(zip(small["vehicle_id"], small["timestamp"])) == set(zip(whole["vehicle_id"], whole["timestamp"]))
+
+
+def test_approx_speed_quantiles_within_rank_error(spark, small_dir):
+    from fleetpulse.plans import analytics
+
+    segs = to_pandas(history.segments(spark, small_dir, keep=["line_id"]))
+    segs = segs[segs["line_id"].notna()]
+    got = to_pandas(analytics.approx_speed_quantiles_by_line(spark, small_dir)).set_index("line_id")
+    assert set(got.index) == set(segs["line_id"])
+    for line, group in segs.groupby("line_id"):
+        speeds = sorted(group["speed_kmh"])
+        n = len(speeds)
+        assert got.loc[line, "segments"] == n
+        for col, q in (("p50_kmh", 0.5), ("p90_kmh", 0.9), ("p99_kmh", 0.99)):
+            exact_rank = next(i for i, v in enumerate(speeds, 1) if i >= q * n)
+            value = got.loc[line, col]
+            ranks = [i for i, v in enumerate(speeds, 1) if v == value]
+            assert ranks, (line, col)
+            assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n, (line, col)
