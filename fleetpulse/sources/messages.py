@@ -35,10 +35,17 @@ def _path(name: str) -> str:
 
 
 def field_type(name: str) -> Column:
-    """JSON type of a top-level field: null when absent, ``VOID`` when JSON null."""
+    """JSON type of a top-level field: null when absent, ``VOID`` when JSON null.
+
+    The decoders compute it once per field into a ``_t_<name>`` column.
+    """
     return F.expr(f"schema_of_variant(variant_get({VARIANT}, {_path(name)}))")
 
 
+def _type_col(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
 def _get(name: str, sql_type: str) -> Column:
     return F.expr(f"try_variant_get({VARIANT}, {_path(name)}, '{sql_type}')")
 
@@ -57,7 +64,7 @@ def _finite(c: Column) -> Column:
 
 def integer_field(name: str, sql_type: str, allow_text: bool) -> Column:
     """Integral value of a field (number or, with ``allow_text``, numeric string), else null."""
-    t = field_type(name)
+    t = _type_col(name)
     as_double = _get(name, "double")
     integral_double = _finite(as_double) & (as_double == F.floor(as_double)) & (F.abs(as_double) < _LONG_LIMIT)
     value = F.when(_is_int_type(t), _get(name, sql_type)).when(
@@ -75,7 +82,7 @@ def _text_sql(name: str) -> str:
 
 def double_field(name: str, allow_text: bool) -> Column:
     """Finite double value of a field (number or, with ``allow_text``, numeric string), else null."""
-    t = field_type(name)
+    t = _type_col(name)
     value = F.when(_is_number_type(t), _get(name, "double"))
     if allow_text:
         text = _get(name, "string")
@@ -85,14 +92,14 @@ def double_field(name: str, allow_text: bool) -> Column:
 
 def text_field(name: str, allow_numbers: bool) -> Column:
     """String value of a field (a JSON string or, with ``allow_numbers``, a number's text)."""
-    t = field_type(name)
+    t = _type_col(name)
     ok = (t == "STRING") | (_is_number_type(t) if allow_numbers else F.lit(False))
     return F.when(ok, _get(name, "string"))
 
 
 def _structure_reason(value: Column, fields: list[str]) -> Column:
     """Reason from the message shape: empty, not_json, missing_field, null_field; else null."""
-    types = [field_type(f) for f in fields]
+    types = [_type_col(f) for f in fields]
     one_object = F.coalesce(
         F.col(VARIANT).isNotNull()
         & F.expr(f"schema_of_variant({VARIANT})").startswith("OBJECT")
@@ -107,8 +114,10 @@ def _structure_reason(value: Column, fields: list[str]) -> Column:
     )
 
 
-def _with_variant(df: DataFrame) -> DataFrame:
-    return df.withColumn(VARIANT, F.expr("try_parse_json(value)"))
+def _with_variant(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse the value once and read each field's JSON type once."""
+    parsed = df.withColumn(VARIANT, F.expr("try_parse_json(value)"))
+    return parsed.select("*", *[field_type(f).alias(f"_t_{f}") for f in fields])
 
 
 def decode_pings(messages: DataFrame) -> DataFrame:
@@ -120,8 +129,8 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     must be JSON strings or numbers (taken as their text).  Fields are null
     on a row that is not valid.
     """
-    df = _with_variant(messages.where(F.col("value").isNotNull()))
     names = [n for n, _ in PING_FIELDS]
+    df = _with_variant(messages.where(F.col("value").isNotNull()), names)
     typed: dict[str, Column] = {}
     for name, dtype in PING_FIELDS:
         if isinstance(dtype, T.LongType):
@@ -153,7 +162,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     integers, ``vehicleId`` a JSON string and ``cumAvgSpeed`` a finite JSON
     number; white space between tokens and unknown fields do not matter.
     """
-    df = _with_variant(messages.where(F.col("value").isNotNull()))
+    df = _with_variant(messages.where(F.col("value").isNotNull()), ALERT_COLUMNS)
     typed = {
         "timestampStart": integer_field("timestampStart", "bigint", allow_text=False),
         "timestampFinish": integer_field("timestampFinish", "bigint", allow_text=False),
