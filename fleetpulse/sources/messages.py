@@ -145,14 +145,16 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     structure = _structure_reason(F.col("value"), names)
     all_typed = F.array(*[F.col(f"_f_{n}").isNotNull() for n in names])
     reason = F.coalesce(structure, F.when(~F.forall(all_typed, lambda x: x), F.lit("bad_type")))
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    out = df.select(
-        *[c for c in messages.columns],
-        "valid",
+    # The typed fields travel in one struct that is null unless the row is valid,
+    # so the validity test appears once in the plan rather than once per field.
+    fields = F.struct(*[F.col(f"_f_{n}").cast(dtype).alias(n) for n, dtype in PING_FIELDS])
+    df = df.select(*messages.columns, reason.alias("reason"), fields.alias("_ping"))
+    return df.select(
+        *messages.columns,
+        F.col("reason").isNull().alias("valid"),
         "reason",
-        *[F.when(F.col("valid"), F.col(f"_f_{n}")).cast(dtype).alias(n) for n, dtype in PING_FIELDS],
+        *[F.when(F.col("reason").isNull(), F.col(f"_ping.{n}")).alias(n) for n, _ in PING_FIELDS],
     )
-    return out
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
@@ -174,12 +176,13 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     structure = _structure_reason(F.col("value"), ALERT_COLUMNS)
     all_typed = F.array(*[F.col(f"_f_{n}").isNotNull() for n in ALERT_COLUMNS])
     reason = F.coalesce(structure, F.when(~F.forall(all_typed, lambda x: x), F.lit("bad_type")))
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    fields = F.struct(*[F.col(f"_f_{n}").alias(n) for n in ALERT_COLUMNS])
+    df = df.select(*messages.columns, reason.alias("reason"), fields.alias("_alert"))
     return df.select(
-        *[c for c in messages.columns],
-        "valid",
+        *messages.columns,
+        F.col("reason").isNull().alias("valid"),
         "reason",
-        *[F.when(F.col("valid"), F.col(f"_f_{n}")).alias(n) for n in ALERT_COLUMNS],
+        *[F.when(F.col("reason").isNull(), F.col(f"_alert.{n}")).alias(n) for n in ALERT_COLUMNS],
     )
 
 

@@ -2,10 +2,10 @@
 
 import math
 
-from conftest import to_pandas
+from helpers import to_pandas
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from reference_monitor import states as reference_states
+from walk_monitor import states as walk_states
 
 from fleetpulse.config import MonitorConfig
 from fleetpulse.operators.motion import motion_states
@@ -32,7 +32,7 @@ def test_running_state_matches_walk(spark, rows, chunk):
     pings = [(v, 1_740_000_000_000_000 + t * 1_000_000, 53.0 + dlat, -6.0 + dlon) for v, t, dlat, dlon in rows]
     df = spark.createDataFrame(pings, "vehicle_id string, timestamp long, lat double, lon double")
     got = to_pandas(motion_states(df, MonitorConfig(), chunk))
-    want = {(v, ts): s for v, seq in reference_states(pings).items() for ts, *s in seq}
+    want = {(v, ts): s for v, seq in walk_states(pings).items() for ts, *s in seq}
     assert len(got) == len(want)
     for r in got.itertuples():
         cma, over, start, n = want[(r.vehicle_id, r.timestamp)]

@@ -1,7 +1,7 @@
 """The ping-history jobs against their reference SQL, run by DuckDB on the same tables."""
 
 import pytest
-from conftest import assert_same_rows, duck, normalise, to_pandas
+from helpers import assert_same_rows, duck, normalise, to_pandas
 
 from fleetpulse.plans import history as H
 from fleetpulse.plans import history_sql as S

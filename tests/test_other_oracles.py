@@ -1,7 +1,7 @@
 """CSV-folder jobs, quality reports and exact dashboards against DuckDB reference SQL."""
 
 import pytest
-from conftest import assert_same_rows, duck, normalise, to_pandas
+from helpers import assert_same_rows, duck, normalise, to_pandas
 
 from fleetpulse.plans import analytics, quality, topics
 from fleetpulse.plans import analytics_sql, quality_sql, topics_sql

@@ -5,9 +5,9 @@ import os
 
 import pandas as pd
 import pytest
-from conftest import assert_same_rows, to_pandas
-from reference_monitor import alerts as reference_alerts
-from reference_monitor import haversine_km
+from helpers import assert_same_rows, to_pandas
+from walk_monitor import alerts as walk_alerts
+from walk_monitor import haversine_km
 
 from fleetpulse.plans import history, quality, replay
 

@@ -5,8 +5,8 @@ import os
 
 import pandas as pd
 import pytest
-from conftest import to_pandas
-from reference_decode import PING_FIELDS, decode_alert, decode_ping
+from helpers import to_pandas
+from plain_decode import PING_FIELDS, decode_alert, decode_ping
 
 from fleetpulse.plans import topics
 
