@@ -21,10 +21,11 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     while True:
         # Larger neighbours of a node take the smallest of its neighbours.
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        least = stage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), name)
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
         # Then a node and its smaller neighbours take the smallest of them.
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        large = stage(large, name)
+        least = stage(large.groupBy("a").agg(F.min("b").alias("least")), name)
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         now = stage(small.where("a != b").distinct(), name)
         state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

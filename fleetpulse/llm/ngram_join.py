@@ -197,7 +197,10 @@ def link_groups(rules: SetRules) -> Callable[[Iterable[pa.RecordBatch]], Iterato
 
 
 def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tuple[DataFrame, DataFrame]:
-    """Sizes of all sets (doc_id, n), and links (a, b) that connect all documents with similar sets."""
+    """Each document's set size and the first document with an equal set; links between such first documents.
+
+    The columns are ``doc_id``, ``n``, ``first`` (null without a shingle), and ``a``, ``b``.
+    """
     texts = docs.select("doc_id", "text")
     counts = summed(texts.select("text"), count_shingles(rules.size), BUCKETS)
     level = np.floor(np.log2(counts + 1)).clip(0, 31).astype(np.uint8)
@@ -206,14 +209,18 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
     ).select("row.doc_id", "n", "sum", "squares", "elements")
     sets = stage(found, "ngram-sets")
 
-    # Documents with equal sets: the smallest id stands for all of them.
-    same = sets.where("n > 0 and doc_id is not null").groupBy("n", "sum", "squares").agg(F.min("doc_id").alias("first"))
-    copies = sets.select("doc_id", "n", "sum", "squares").join(same, ["n", "sum", "squares"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    # Documents with equal sets: the smallest id stands for all of them.  The small
+    # tables that large ones are joined with are written first, so that Spark can
+    # split what a very common key brings together.
+    same = stage(sets.where("n > 0 and doc_id is not null").groupBy("n", "sum", "squares").agg(F.min("doc_id").alias("first")), "ngram-equal-sets")
+    firsts = sets.select("doc_id", "n", "sum", "squares").join(same, ["n", "sum", "squares"], "left").select("doc_id", "n", "first")
+    firsts = stage(firsts, "ngram-firsts")
     alone = sets.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = alone.select("doc_id", "n", F.explode("elements").alias("key"))
 
     # All documents that share an early element gather at the smallest of them.
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last").select("key", "hub")
+    hubs = stage(hubs, "ngram-hubs")
     members = stage(keys.join(hubs, "key").groupBy("hub", "doc_id").agg(F.max("n").alias("n")), "ngram-groups")
 
     near = members.select(F.xxhash64("doc_id").alias("key"), "doc_id").distinct()
@@ -258,7 +265,10 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
         "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod(F.hash("doc_id"), "blocks").alias("other"), "doc_id", "together"
     )
     links = links.union(compared(every.union(probes).distinct()).select("a", "b"))
-    return sets.select("doc_id", "n"), links.union(copies)
+    # Rows that share an id but not a text tie their groups together.
+    several = firsts.where("first is not null").groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b")
+    ties = firsts.join(several.select("doc_id"), "doc_id").where("first is not null").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return firsts, links.union(ties)
 
 
 def near_duplicates(
@@ -274,10 +284,11 @@ def near_duplicates(
     share a ``doc_id`` count as one document when links are followed, and each
     has its row in the result; a null ``doc_id`` is linked with nothing.
     """
-    sizes, links = similar_links(docs, SetRules(size, percent), group_elements)
+    firsts, links = similar_links(docs, SetRules(size, percent), group_elements)
     found = connected_components(links)
-    return sizes.join(found, sizes["doc_id"] == found["node"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
+    return firsts.join(found, firsts["first"] == found["node"], "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")
     )
 
 

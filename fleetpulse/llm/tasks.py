@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import ship_package
 
 SUM_PART = 1 << 14
+ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
 
 def with_results(
@@ -31,14 +32,15 @@ def with_results(
     keep = docs.columns if keep is None else keep
     inner = text in keep
     chosen = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), *([] if inner else [docs[text].alias("_text")]))
-    names = [x.split()[0] for x in schema.split(",")]
+    kinds = {name: ARROW.get(kind) for name, kind in (x.split() for x in schema.split(","))}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = compute()
         for batch in batches:
             row = batch.column(0)
             found = find(row.field(text) if inner else batch.column(1))
-            yield pa.RecordBatch.from_arrays([row, *[found[c] if isinstance(found[c], pa.Array) else pa.array(found[c]) for c in names]], names=["row", *names])
+            columns = [found[c] if isinstance(found[c], pa.Array) else pa.array(found[c]).cast(kind) for c, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays([row, *columns], names=["row", *kinds])
 
     row = chosen.schema["row"].dataType.simpleString()
     return chosen.mapInArrow(run, f"row {row}, {schema}")

@@ -46,14 +46,14 @@ def sample(seed):
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_components_match_comparing_all_pairs(spark, size, percent, group_elements):
     rows = sample(size)
-    rows += [rows[5], rows[5], (None, rows[7][1], "clash", 0)]
+    rows += [rows[5], rows[5], (None, rows[7][1], "clash", 0), (rows[5][0], rows[9][1], "clash", 0)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), size, percent, group_elements).collect()
     want = brute_force(rows, size, percent)
     assert len(got) == len(rows)
     assert {x.doc_id: x.component_id for x in got if x.doc_id is not None} == want
     assert len(set(want.values())) < len(want)
-    sizes = {i: len(shingle_set(text, size)) for i, text, *_ in rows}
-    assert all(x.n_shingles == sizes[x.doc_id] for x in got)
+    sizes = [(i, len(shingle_set(text, size))) for i, text, *_ in rows]
+    assert sorted(map(str, sizes)) == sorted(str((x.doc_id, x.n_shingles)) for x in got)
 
 
 def test_one_document_of_each_group_stays(spark):
