@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.config import stage
+
 CHUNK = "_chunk"
 KEY_FIRST = "_key_first"
 IS_FIRST = "_is_first"
@@ -37,8 +39,8 @@ _COMBINE_CARRY = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
 
 
 # Chunk widths come from the central part of each key's order values, so a few
-# far-off values (a clock fault years ahead) cannot stretch every chunk; rows
-# beyond these quantiles fall into one chunk below and one above.
+# far-off values (a clock fault years ahead) cannot stretch every chunk.  Rows
+# beyond these quantiles get chunks of the same width.
 _TAIL = 0.01
 _SKETCH_ACCURACY = 200
 
@@ -48,12 +50,13 @@ def add_chunks(df: DataFrame, keys: Sequence[str], order_col: str, target_rows:
 
     ``_key_first`` is the smallest ``order_col`` value of the row's key.  The
     per-key statistics (min, count and two approximate quantiles) are map-side
-    combined aggregates with one row per key.  Joining them back is left to
-    adaptive execution, which broadcasts the table when its measured size is
-    small and otherwise splits a hot key's partition in the sort-merge join
-    (skew-join handling), so no task receives a whole hot key.  With no keys
-    the whole frame is one ordered sequence and its three statistics are
-    fetched once rather than joined.
+    combined aggregates with one row per key.  They are written to a small table
+    before they are joined back: adaptive execution then broadcasts it when its
+    measured size is small and can otherwise split a hot key's partition in the
+    sort-merge join.  The rows are dealt out anew by key and chunk, as windows
+    over both would else keep the join's partitioning by key.  With no keys the
+    whole frame is one ordered sequence and its three statistics are fetched
+    once rather than joined.
     """
     order = F.col(order_col)
     stat_cols = [
@@ -76,10 +79,9 @@ def add_chunks(df: DataFrame, keys: Sequence[str], order_col: str, target_rows:
     stats = stats.select(
         *keys, KEY_FIRST, _chunk_of(None, F.col("_key_q"), F.col("_key_rows"), target_rows, params=True)
     ).select(*keys, KEY_FIRST, "_p.*")
-    out = df.join(stats, list(keys), "inner")
-    low, width, top = F.col("_c_low"), F.col("_c_width"), F.col("_c_top")
-    chunk = F.least(F.greatest(F.floor((order - low) / width), F.lit(-1)), top + 1).cast("long")
-    return out.withColumn(CHUNK, chunk).drop("_c_low", "_c_width", "_c_top")
+    out = df.join(stage(stats, "chunk-widths"), list(keys), "inner")
+    chunk = F.floor((order - F.col("_c_low")) / F.col("_c_width")).cast("long")
+    return out.withColumn(CHUNK, chunk).drop("_c_low", "_c_width").repartition(*keys, CHUNK)
 
 
 def _chunk_of(order, q: Column, rows: Column, target_rows: int, params: bool = False) -> Column:
@@ -87,11 +89,10 @@ def _chunk_of(order, q: Column, rows: Column, target_rows: int, params: bool = F
     low = q.getItem(0).cast("double")
     high = q.getItem(1).cast("double")
     core_rows = F.greatest(rows.cast("double") * F.lit(1.0 - 2 * _TAIL), F.lit(1.0))
-    width = F.greatest(F.lit(1.0), (high - low + F.lit(1.0)) * F.lit(float(target_rows)) / core_rows)
-    top = F.floor((high - low) / width)
+    width = F.when(high > low, (high - low) * F.lit(float(target_rows)) / core_rows).otherwise(F.lit(1.0))
     if params:
-        return F.struct(low.alias("_c_low"), width.alias("_c_width"), top.alias("_c_top")).alias("_p")
-    return F.least(F.greatest(F.floor((order - low) / width), F.lit(-1)), top + 1).cast("long")
+        return F.struct(low.alias("_c_low"), width.alias("_c_width")).alias("_p")
+    return F.floor((order - low) / width).cast("long")
 
 
 def _order_struct(order: Sequence[str]) -> Column:

@@ -60,3 +60,20 @@ def test_neighbours_and_running_max_without_keys(spark, values, chunk):
         assert r.next_v == (values[i + 1] if i + 1 < len(values) else None)
         assert r.top == max(values[: i + 1]) and r.total == sum(values[: i + 1])
         assert r.top_before == (max(values[:i]) if i else None)
+
+
+def test_busiest_vehicle_is_spread_over_tasks(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.ordered_scan import CHUNK, add_chunks
+    from fleetpulse.sources.tables import read_pings
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = add_chunks(read_pings(spark, small_dir), ["vehicle_id"], "timestamp", 50).where("vehicle_id = '43210'")
+        found = rows.select(CHUNK, F.spark_partition_id().alias("task")).groupBy(CHUNK, "task").count().toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[CHUNK].is_unique and len(found) > 10
+    assert found["task"].nunique() > 3
+    assert found["count"].max() <= 4 * 50
