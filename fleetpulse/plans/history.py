@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MICROS_PER_DAY, MonitorConfig, chunk_rows, stage
+from fleetpulse.config import MICROS_PER_DAY, MonitorConfig, chunk_rows, new_work_dir, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
-from fleetpulse.schemas import PING_COLUMNS
+from fleetpulse.schemas import ALERT, PING_COLUMNS
 from fleetpulse.sources.sinks import write_json_lines
 from fleetpulse.sources.tables import read_pings
 
@@ -73,20 +73,26 @@ def running_cma(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT
     return monitor_states(spark, data_dir, cfg).select(*RUNNING_COLUMNS)
 
 
-def batch_speed_alerts(
-    spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT, output: str | None = None
-) -> DataFrame:
+def speed_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """The periodic alerts over the whole ping history.
 
     Each vehicle is checked every ``interval`` after its first kept ping, up to
     the latest kept time plus one interval; a check alerts when the latest
-    state at or before it is over the limit.  With ``output`` the alerts are
-    also written there as single-line JSON, one object per alert.
+    state at or before it is over the limit.
+    """
+    return A.alerts_from_states(monitor_states(spark, data_dir, cfg), cfg, horizon(spark, data_dir, cfg))
+
+
+def batch_speed_alerts(
+    spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """Write the periodic alerts as single-line JSON, one object per alert, and return what was written.
+
+    ``output`` is by default a fresh work folder.
     """
-    alerts = A.alerts_from_states(monitor_states(spark, data_dir, cfg), cfg, horizon(spark, data_dir, cfg))
-    if output is not None:
-        write_json_lines(alerts, output)
-    return alerts
+    output = output or new_work_dir(spark, "speed-alerts")
+    write_json_lines(speed_alerts(spark, data_dir, cfg), output)
+    return spark.read.schema(ALERT).json(output)
 
 
 def vehicle_final_state(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -206,7 +212,7 @@ def unreported_breaches(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
 
 def alert_summary_by_vehicle(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per alerting vehicle: how many alerts and breaches, when, and the CMA range."""
-    alerts = batch_speed_alerts(spark, data_dir, cfg)
+    alerts = speed_alerts(spark, data_dir, cfg)
     return alerts.groupBy("vehicleId").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.countDistinct("timestampStart").alias("breaches"),
@@ -233,7 +239,7 @@ def utc_date_from_micros(micros: Column) -> Column:
 
 def alerts_per_hour(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Fleet-wide alert load per UTC hour of the check time."""
-    alerts = batch_speed_alerts(spark, data_dir, cfg)
+    alerts = speed_alerts(spark, data_dir, cfg)
     return (
         alerts.withColumn("hour_start", hour_start_from_seconds(F.col("eventTimestamp")))
         .groupBy("hour_start")
@@ -247,7 +253,7 @@ def alerts_per_hour(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEF
 
 def alerts_in_seconds(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """The periodic alerts with breach bounds in whole Unix seconds instead of microseconds."""
-    alerts = batch_speed_alerts(spark, data_dir, cfg)
+    alerts = speed_alerts(spark, data_dir, cfg)
     sec = F.lit(1_000_000).cast("long")
     return alerts.select(
         A.floor_div(F.col("timestampStart"), sec).alias("timestampStart"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig, chunk_rows, ship_package, stage
+from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package, stage
 from fleetpulse.operators import motion as M
 from fleetpulse.operators.greedy import greedy_speed_filter
 from fleetpulse.operators.ordered_scan import add_chunks, with_running
@@ -102,7 +102,10 @@ def arrival_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_vehicle_states(
     spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT, quarantine: str | None = None
 ) -> DataFrame:
-    """Saved states that cannot be resumed correctly: one row per vehicle and broken rule."""
+    """Saved states that cannot be resumed correctly: one row per vehicle and broken rule.
+
+    They are written to ``quarantine``, by default a fresh work folder.
+    """
     states = read_vehicle_states(spark, data_dir)
     cma, count = F.col("currentCumAvg"), F.col("count")
     start, finish = F.col("timestampStart"), F.col("timestampFinish")
@@ -119,9 +122,9 @@ def validate_vehicle_states(
     ]
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules])
     broken = states.select("vehicleID", F.explode(F.array_compact(flags)).alias("rule"))
-    if quarantine is not None:
-        write_table(broken, quarantine)
-    return broken
+    quarantine = quarantine or new_work_dir(spark, "state-quarantine")
+    write_table(broken, quarantine)
+    return spark.read.schema(broken.schema).parquet(quarantine)
 
 
 def clean_gps_tracks(
@@ -133,13 +136,14 @@ def clean_gps_tracks(
     later one is accepted when the speed from the last accepted ping is at most
     ``max_kmh``.  The walk runs chunk by chunk in parallel with a settling loop
     (:func:`fleetpulse.operators.greedy.greedy_speed_filter`); the accepted keys
-    then select the full kept rows.
+    then select the full kept rows, which are written to ``output``, by default
+    a fresh work folder.
     """
     kept = M.dedupe_pings(read_pings(spark, data_dir)).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     kept = stage(kept, "kept-full")
     ship_package(spark)
     accepted = greedy_speed_filter(kept.select("vehicle_id", "timestamp", "lat", "lon"), max_kmh, chunk_rows(spark))
     cleaned = kept.join(accepted, ["vehicle_id", "timestamp"], "left_semi").select(*PING_ROW_COLUMNS)
-    if output is not None:
-        write_table(cleaned, output)
-    return cleaned
+    output = output or new_work_dir(spark, "clean-pings")
+    write_table(cleaned, output)
+    return spark.read.schema(cleaned.schema).parquet(output)

@@ -56,9 +56,7 @@ def publish_ping_table(spark: SparkSession, data_dir: str, output: str | None =
         "record_ts",
     )
     msgs = msgs.repartition("key").sortWithinPartitions("key", "timestamp", "record_ts")
-    if output is not None:
-        write_table(msgs, output)
-    return msgs
+    return _written(spark, msgs, output, "ping-messages")
 
 
 # ---------------------------------------------------------------- CSV folder
@@ -225,14 +223,14 @@ def alert_cadence_gaps(spark: SparkSession, data_dir: str, max_gap_s: int = DEFA
 
 def reconcile_alert_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per vehicle: archived live alerts against alerts recomputed from the ping history."""
-    from fleetpulse.plans.history import batch_speed_alerts
+    from fleetpulse.plans.history import speed_alerts
 
     archived = archived_alerts(read_alert_messages(spark, data_dir)).groupBy("vehicleId").agg(
         F.count(F.lit(1)).alias("archived"),
         F.min("eventTimestamp").alias("archived_first"),
         F.max("eventTimestamp").alias("archived_last"),
     )
-    recomputed = batch_speed_alerts(spark, data_dir, cfg).groupBy("vehicleId").agg(
+    recomputed = speed_alerts(spark, data_dir, cfg).groupBy("vehicleId").agg(
         F.count(F.lit(1)).alias("recomputed"),
         F.min("eventTimestamp").alias("recomputed_first"),
         F.max("eventTimestamp").alias("recomputed_last"),
@@ -258,9 +256,9 @@ def reconcile_alert_archive(spark: SparkSession, data_dir: str, cfg: MonitorConf
 
 def encode_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """The recomputed alerts as compact JSON messages keyed by vehicle."""
-    from fleetpulse.plans.history import batch_speed_alerts
+    from fleetpulse.plans.history import speed_alerts
 
-    alerts = batch_speed_alerts(spark, data_dir, cfg)
+    alerts = speed_alerts(spark, data_dir, cfg)
     return alerts.select(
         F.col("vehicleId").alias("key"), MSG.encode_alert_value().alias("value"), "eventTimestamp"
     )

@@ -84,10 +84,19 @@ def double_field(name: str, allow_text: bool) -> Column:
 
 
 def text_field(name: str, allow_numbers: bool) -> Column:
-    """String value of a field (a JSON string or, with ``allow_numbers``, a number's text)."""
+    """String value of a field (a JSON string or, with ``allow_numbers``, a number's text).
+
+    A parsed number no longer has its text (``46.0``, ``1e3``, ids of many
+    digits), so that comes from the message itself, if it is the same number
+    there: a nested object may have a field of the same name.
+    """
     t = field_type(name)
-    ok = (t == "STRING") | (_is_number_type(t) if allow_numbers else F.lit(False))
-    return F.when(ok, _get(name, "string"))
+    found = F.when(t == "STRING", _get(name, "string"))
+    if not allow_numbers:
+        return found
+    written = F.regexp_extract("value", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    text = F.when(written.try_cast("double") == _get(name, "double"), written)
+    return found.when(_is_number_type(t), F.coalesce(text, _get(name, "string")))
 
 
 def _structure_reason(value: Column, fields: list[str]) -> Column:
