@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import stage
@@ -27,7 +27,12 @@ from fleetpulse.llm.words import distinct, lists, text_slices, words_of
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
+# Steps in which a shingle's frequency counts for the global order; the mean is at a quarter of them.
+STEPS = 1 << 10
+# A set shows this share of its elements beyond the one that similar sets must have in
+# common there; they then have as many more in common.
+SPARE = 1 / 20
 # Elements of sets that one group may bring into a task; larger groups are dealt over several.
 GROUP_ELEMENTS = 1 << 20
 
@@ -50,7 +55,7 @@ def count_shingles(size: int) -> Callable[[Iterable[pa.RecordBatch]], np.ndarray
         for batch in batches:
             for part in text_slices(batch.column(0), lower=True):
                 found, _ = words_of(part).shingles(size)
-                out += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                np.add.at(out, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
         return out
 
     return count
@@ -71,13 +76,14 @@ def ordered_sets(rules: SetRules, level: np.ndarray, only: Bitmap | None) -> Cal
                 chosen = only.has(np.asarray(doc_hash)[part.first : part.first + len(part)])[text]
                 shingles, text = shingles[chosen], text[chosen]
             often = level[(shingles % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
-            text, key = distinct(text, often << np.uint64(58) | shingles >> np.uint64(6))
+            text, key = distinct(text, often << np.uint64(53) | shingles >> np.uint64(11))
             n = np.bincount(text, minlength=len(part))
             ends = np.cumsum(n)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(key, dtype=np.uint64)])
             squares = np.concatenate([[np.uint64(0)], np.cumsum(key * (key ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
             if only is None:
-                first = np.arange(len(text)) - (ends - n)[text] < (n + (-rules.percent * n // 100) + 1)[text]
+                shown = n + (-rules.percent * n // 100) + 1 + (n * SPARE).astype(np.int64)
+                first = np.arange(len(text)) - (ends - n)[text] < shown[text]
                 text, key = text[first], key[first]
             found.append(
                 {
@@ -196,6 +202,23 @@ def link_groups(rules: SetRules) -> Callable[[Iterable[pa.RecordBatch]], Iterato
     return run
 
 
+def split_by_size(members: DataFrame, rules: SetRules) -> DataFrame:
+    """Groups (hub, doc_id, n) cut wherever neighbouring sizes differ too much for similar sets.
+
+    Sizes fall into classes, and similar sets into the same or neighbouring
+    ones.  A group has few classes however many documents it has.
+    """
+    members = members.withColumn("class", F.floor(F.log(F.col("n") + 0.0) / float(-np.log(rules.percent / 100 - 1e-9))))
+    classes = members.groupBy("hub", "class").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+    by_class = Window.partitionBy("hub").orderBy("class")
+    gap = F.coalesce(F.col("class") - F.lag("class").over(by_class), F.lit(9)) > 1
+    runs = classes.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_class))
+    run = Window.partitionBy("hub", "run")
+    runs = runs.select("hub", "class", F.min("first").over(run).alias("new_hub"), F.sum("docs").over(run).alias("docs")).where("docs > 1")
+    runs = stage(runs.drop("docs"), "ngram-size-runs")
+    return members.join(runs, ["hub", "class"]).select(F.col("new_hub").alias("hub"), "doc_id", "n").distinct()
+
+
 def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tuple[DataFrame, DataFrame]:
     """Each document's set size and the first document with an equal set; links between such first documents.
 
@@ -203,7 +226,7 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
     """
     texts = docs.select("doc_id", "text")
     counts = summed(texts.select("text"), count_shingles(rules.size), BUCKETS)
-    level = np.floor(np.log2(counts + 1)).clip(0, 31).astype(np.uint8)
+    level = np.minimum(counts * (STEPS / 4 / max(counts.mean(), 1e-9)), STEPS - 1).astype(np.uint16)
     found = with_results(
         texts, lambda: ordered_sets(rules, level, None), "n long, sum long, squares long, elements array<long>", ["doc_id"]
     ).select("row.doc_id", "n", "sum", "squares", "elements")
@@ -221,7 +244,12 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
     # All documents that share an early element gather at the smallest of them.
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last").select("key", "hub")
     hubs = stage(hubs, "ngram-hubs")
-    members = stage(keys.join(hubs, "key").groupBy("hub", "doc_id").agg(F.max("n").alias("n")), "ngram-groups")
+    shared = stage(keys.join(hubs, "key").select("hub", "doc_id", "n"), "ngram-shared")
+    # A similar set has at least ``percent`` percent of the size, and so of the spare elements.
+    enough = shared.groupBy("doc_id").agg(F.count("*").alias("common"), F.max("n").alias("size"))
+    enough = enough.where(F.col("common") >= 1 + F.floor((F.col("size") * rules.percent / 100 - 1) * SPARE)).select("doc_id")
+    members = stage(shared.join(enough, "doc_id").groupBy("hub", "doc_id").agg(F.max("n").alias("n")), "ngram-groups")
+    members = stage(split_by_size(members, rules), "ngram-groups")
 
     near = members.select(F.xxhash64("doc_id").alias("key"), "doc_id").distinct()
     only = Bitmap(near, "key")
@@ -234,7 +262,7 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
     whole_sets = (
         with_results(packed, whole, "n long, elements array<long>", ["doc_id"], "_text").where("n > 0").select("row.doc_id", "n", "elements")
     )
-    whole_sets = stage(whole_sets.join(near.select("doc_id"), "doc_id", "left_semi"), "ngram-whole-sets")
+    whole_sets = stage(whole_sets, "ngram-whole-sets")
 
     # Groups beyond the size for one task are dealt out; the hub goes to every part.
     sizes = members.groupBy("hub").agg(F.ceil(F.sum("n") / group_elements).cast("int").alias("parts"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import ship_package
 
-SUM_PART = 1 << 14
+SUM_PART = 1 << 16
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
 
@@ -54,25 +54,31 @@ def summed(df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray
     """
     ship_package(df.sparkSession)
 
+    def packed(at: int, part: np.ndarray) -> pa.RecordBatch:
+        """Whole numbers take as few bytes as the largest of them needs."""
+        whole = part.astype(np.int64)
+        kind = np.min_scalar_type(whole.max()) if (whole == part).all() and whole.min() >= 0 else np.dtype(float)
+        return pa.RecordBatch.from_pydict({"at": [at], "kind": [kind.str], "part": [part.astype(kind).tobytes()]})
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.asarray(count(batches), np.float64)
         for at in range(0, len(total), SUM_PART):
             if (part := total[at : at + SUM_PART]).any():
-                yield pa.RecordBatch.from_pydict({"at": [at], "part": [part.tobytes()]})
+                yield packed(at, part)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for x in batch.to_pylist():
-                part = np.frombuffer(x["part"])
+                part = np.frombuffer(x["part"], x["kind"]).astype(float)
                 totals[x["at"]] = totals[x["at"]] + part if x["at"] in totals else part
         for at, part in totals.items():
-            yield pa.RecordBatch.from_pydict({"at": [at], "part": [part.tobytes()]})
+            yield packed(at, part)
 
-    form = "at long, part binary"
+    form = "at long, kind string, part binary"
     out = np.zeros(length)
     for x in df.mapInArrow(run, form).repartition("at").mapInArrow(add, form).collect():
-        part = np.frombuffer(x["part"])
+        part = np.frombuffer(x["part"], x["kind"])
         out[x["at"] : x["at"] + len(part)] = part
     return out
 
