@@ -62,18 +62,20 @@ def test_neighbours_and_running_max_without_keys(spark, values, chunk):
         assert r.top_before == (max(values[:i]) if i else None)
 
 
-def test_busiest_vehicle_is_spread_over_tasks(spark, small_dir):
+def test_busy_vehicle_is_spread_over_tasks(spark):
     from pyspark.sql import functions as F
 
     from fleetpulse.operators.ordered_scan import CHUNK, add_chunks
-    from fleetpulse.sources.tables import read_pings
 
+    # A tenth of a percent of the times lie far off on either side.
+    far = F.when(F.col("id") % 1000 == 0, (F.col("id") - 10_000) * 1000).otherwise(F.col("id"))
+    rows = spark.range(20_000).select(F.lit("busy").alias("vehicle_id"), far.alias("timestamp"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        rows = add_chunks(read_pings(spark, small_dir), ["vehicle_id"], "timestamp", 50).where("vehicle_id = '43210'")
-        found = rows.select(CHUNK, F.spark_partition_id().alias("task")).groupBy(CHUNK, "task").count().toPandas()
+        chunks = add_chunks(rows, ["vehicle_id"], "timestamp", 500)
+        found = chunks.select(CHUNK, F.spark_partition_id().alias("task")).groupBy(CHUNK, "task").count().toPandas()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert found[CHUNK].is_unique and len(found) > 10
+    assert found[CHUNK].is_unique
     assert found["task"].nunique() > 3
-    assert found["count"].max() <= 4 * 50
+    assert 250 < found["count"].max() <= 1000
