@@ -161,18 +161,30 @@ def group_links(sets: list[np.ndarray], together: list[bool], rules: SetRules) -
             i = parent[i]
         return i
 
+    sizes = [1] * len(sets)
+
+    def tie(i: int, j: int) -> None:
+        a, b = sorted((top(i), top(j)))
+        if a != b:
+            parent[b] = a
+            sizes[a] += sizes[b]
+
     known = [i for i, x in enumerate(together) if x]
     for i in known[1:]:
-        parent[i] = known[0]
-    tree, groups = PrefixTree(sets), len(sets) - max(0, len(known) - 1)
-    for i in sorted(range(len(sets)), key=lambda i: together[i]):
-        if groups == 1 or together[i]:
-            break
-        for j in tree.similar(i, rules, lambda j, i=i: top(i) == top(j)):
-            a, b = sorted((top(i), top(j)))
-            if a != b:
-                parent[b] = a
-                groups -= 1
+        tie(known[0], i)
+    # A link between two groups shows from either side, so the largest one needs no probes of its own.
+    tree, left, before = PrefixTree(sets), list(range(len(sets))), None
+    while left != before:
+        before, left = left, []
+        largest = max(map(top, range(len(sets))), key=sizes.__getitem__)
+        for i in before:
+            if top(i) == top(largest):
+                left.append(i)
+                continue
+            for j in tree.similar(i, rules, lambda j, i=i: top(i) == top(j)):
+                tie(i, j)
+            if sizes[top(i)] > sizes[top(largest)]:
+                largest = top(i)
     return [top(i) for i in range(len(sets))]
 
 
