@@ -127,19 +127,16 @@ class BytePairs:
         start[order] = np.cumsum(counts[order]) - counts[order]
         return spread(found, start, counts), counts
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of short texts, one behind the other, and their number.
+    def encode(self, texts: list[str]) -> np.ndarray:
+        """Token ids of all texts, one behind the other.
 
         Each match of the splitting pattern is encoded on its own.
         """
-        found = [self.split.findall(x) for x in texts]
-        matches = list(chain.from_iterable(found))
+        matches = list(chain.from_iterable(map(self.split.findall, texts)))
         place = {x: i for i, x in enumerate(dict.fromkeys(matches))}
         ids, counts = self.encode_pieces([x.encode() for x in place])
         which = np.fromiter(map(place.__getitem__, matches), np.int64, len(matches))
-        total = np.concatenate([[0], np.cumsum(counts[which])])
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        return spread(ids, (np.cumsum(counts) - counts)[which], counts[which]), np.diff(total[ends], prepend=0)
+        return spread(ids, (np.cumsum(counts) - counts)[which], counts[which])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
@@ -159,6 +156,11 @@ def vocabulary(name: str) -> BytePairs:
         return BytePairs(lines)
 
 
+def piece_encoder() -> PieceEncoder:
+    ranked = vocabulary(VOCABULARY)
+    return PieceEncoder(ranked.encode, ranked.lengths)
+
+
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Token ids of every text: ``ids`` beside ``row``, the document's own columns.
 
@@ -167,7 +169,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, keep: list[s
     in a text.  Null and empty texts have no ids; equal rows have equal ids.
     """
     send_file(docs, tokenizer_dir, VOCABULARY)
-    return with_results(docs, lambda: lambda texts, f=PieceEncoder(vocabulary(VOCABULARY).encode): {"ids": f(texts)}, "ids array<int>", keep)
+    return with_results(docs, lambda: lambda texts, f=piece_encoder(): {"ids": f(texts)}, "ids array<int>", keep)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +32,15 @@ def piece_encoder(name: str) -> PieceEncoder:
     tokenizer = tokenizers.Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
+    # The vocabulary writes each byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    return PieceEncoder(encode)
+    def encode(texts: list[str]) -> np.ndarray:
+        return np.concatenate([np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    return PieceEncoder(encode, widths)
 
 
 def with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
