@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_50k.tiktoken"
 NO_PAIR = np.int64(1) << 62
 CELLS = 1 << 19
+# Tokens decoded at a time, which bounds the memory that decoding takes.
+TOKENS = 1 << 18
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -140,6 +142,12 @@ class BytePairs:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
+        ends = ids.offsets.to_numpy()
+        edges = np.unique([0, *np.searchsorted(ends, np.arange(ends[0], ends[-1], TOKENS)), len(ids)]).tolist()
+        found = [self.decode_slice(ids.slice(a, b - a)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+
+    def decode_slice(self, ids: pa.ListArray) -> pa.Array:
         ends = ids.offsets.to_numpy()
         tokens = ids.values.to_numpy()[ends[0] : ends[-1]]
         lengths = self.lengths[tokens]
