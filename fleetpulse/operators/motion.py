@@ -158,6 +158,26 @@ def states_from_sums(run: DataFrame, cfg: MonitorConfig) -> DataFrame:
     )
 
 
+def breaches_by_limit(segs: DataFrame, limits: list[int]) -> DataFrame:
+    """Every ping that is over one of several limits, once for each: ``limit_kmh`` and ``breach_start``.
+
+    Input is the output of ``segments_with_sums``.  The averages don't depend on
+    the limit, so one chunked scan finds the breaches of all limits.
+    """
+    cma = _mean(F.col("_speed_sum"), F.col("segment_count"))
+    before = _mean(F.col("_speed_sum_before"), F.col("segment_count_before"))
+    has_prev = F.col("prev_timestamp").isNotNull()
+    starts = [F.when(_over(cma, F.lit(x)) & ~(has_prev & _over(before, F.lit(x))), F.col(TS)).alias(f"_start_{x}") for x in limits]
+    run = segs.select(KEY, CHUNK, TS, "next_timestamp", "t0", cma.alias("cma"), *starts)
+    run = with_running(run, [KEY], [TS], {f"_from_{x}": ("max", f"_start_{x}") for x in limits})
+    found = [
+        F.when(_over(F.col("cma"), F.lit(x)), F.struct(F.lit(x).alias("limit_kmh"), F.col(f"_from_{x}").alias("breach_start")))
+        for x in limits
+    ]
+    over = run.select(KEY, TS, "next_timestamp", "t0", F.explode(F.array_compact(F.array(*found))).alias("_b"))
+    return over.select(KEY, TS, "next_timestamp", "t0", "_b.*")
+
+
 def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None = None) -> DataFrame:
     """``with_segments`` and the running speed sum and count in one chunked pass.
 

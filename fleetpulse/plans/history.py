@@ -161,16 +161,27 @@ def vehicle_tick_schedule(spark: SparkSession, data_dir: str, cfg: MonitorConfig
     )
 
 
-def _ticks_owned(cfg: MonitorConfig, horizon: Column) -> Column:
-    """Number of ticks a state row answers (see ``owned_ticks``), without exploding them."""
+def _tick_range(cfg: MonitorConfig, horizon: Column) -> tuple[Column, Column]:
+    """Numbers of the first and last tick a state row answers; it answers none if the last is smaller."""
     interval = F.lit(int(cfg.interval_us)).cast("long")
     start = F.col("t0")
     lo = F.greatest(F.lit(1).cast("long"), -A.floor_div(start - F.col("timestamp"), interval))
     last = F.least(F.coalesce(F.col("next_timestamp") - F.lit(1), horizon), horizon)
-    hi = A.floor_div(last - start, interval)
+    return lo, A.floor_div(last - start, interval)
+
+
+def _ticks_owned(cfg: MonitorConfig, horizon: Column) -> Column:
+    """Number of ticks a state row answers (see ``owned_ticks``), without exploding them."""
+    lo, hi = _tick_range(cfg, horizon)
     return F.greatest(hi - lo + 1, F.lit(0).cast("long"))
 
 
+def _first_tick(cfg: MonitorConfig, horizon: Column) -> Column:
+    """Time of the first tick a state row answers, null if it answers none."""
+    lo, hi = _tick_range(cfg, horizon)
+    return F.when(lo <= hi, F.col("t0") + lo * F.lit(int(cfg.interval_us)))
+
+
 def breach_episodes(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """One row per breach: an unbroken run of over pings, with its bounds, size, peak and alerts.
 
@@ -210,6 +221,79 @@ def unreported_breaches(spark: SparkSession, data_dir: str, cfg: MonitorConfig =
     )
 
 
+def breach_alert_latency(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Per breach, the seconds from its start to its first alert, and how long it lasted.
+
+    Tells how far a shorter check interval would bring alerts forward.  A breach
+    without an alert has no latency, an open one no length.
+    """
+    over = monitor_states(spark, data_dir, cfg).where(F.col("over"))
+    first = _first_tick(cfg, horizon(spark, data_dir, cfg))
+    breaches = over.groupBy("vehicle_id", "breach_start").agg(
+        F.min(first).alias("first_alert_us"), F.max_by("next_timestamp", "timestamp").alias("_ended")
+    )
+    return breaches.select(
+        "vehicle_id",
+        "breach_start",
+        "first_alert_us",
+        ((F.col("first_alert_us") - F.col("breach_start")) / F.lit(1e6)).alias("latency_s"),
+        ((F.col("_ended") - F.col("breach_start")) / F.lit(1e6)).alias("lasted_s"),
+    )
+
+
+COMPARED_LIMITS_KMH = (15, 20, 25, 30, 40)
+COMPARED_INTERVALS_S = (5, 30, 60, 300)
+
+
+def alert_settings_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    limits_kmh: tuple[int, ...] = COMPARED_LIMITS_KMH,
+    intervals_s: tuple[int, ...] = COMPARED_INTERVALS_S,
+) -> DataFrame:
+    """What each pair of speed limit and check interval would have raised and missed on the whole history.
+
+    Alerts are counted from the checks that each ping answers, so no alert row
+    is made, and all pairs share one scan of the segments.
+    """
+    kept = stage(_positions(spark, data_dir, None), "kept-pings")
+    segs = stage(M.segments_with_sums(kept, chunk_rows(spark)), "segments")
+    over = M.breaches_by_limit(segs, list(limits_kmh))
+    counts = []
+    for seconds in intervals_s:
+        cfg = MonitorConfig(interval_us=seconds * 1_000_000)
+        h = A.default_horizon(kept, cfg)
+        counts += [F.sum(_ticks_owned(cfg, h)).alias(f"_n_{seconds}"), F.min(_first_tick(cfg, h)).alias(f"_first_{seconds}")]
+    breaches = over.groupBy("vehicle_id", "limit_kmh", "breach_start").agg(*counts)
+    rows = [
+        F.struct(
+            F.lit(seconds).alias("interval_s"),
+            F.col(f"_n_{seconds}").alias("alerts"),
+            (F.col(f"_first_{seconds}") - F.col("breach_start")).alias("latency_us"),
+        )
+        for seconds in intervals_s
+    ]
+    per_vehicle = (
+        breaches.select("vehicle_id", "limit_kmh", F.explode(F.array(*rows)).alias("r"))
+        .groupBy("vehicle_id", "limit_kmh", "r.interval_s")
+        .agg(
+            F.sum("r.alerts").alias("alerts"),
+            F.count(F.lit(1)).alias("breaches"),
+            F.count("r.latency_us").alias("reported"),
+            F.sum("r.latency_us").alias("latency_us"),
+        )
+    )
+    found = per_vehicle.groupBy("limit_kmh", "interval_s").agg(
+        F.sum("alerts").alias("alerts"),
+        F.count(F.when(F.col("alerts") > 0, 1)).alias("vehicles"),
+        F.sum("breaches").alias("breaches"),
+        F.sum(F.col("breaches") - F.col("reported")).alias("unreported"),
+        (F.sum("latency_us") / F.sum("reported") / F.lit(1e6)).alias("mean_latency_s"),
+    )
+    settings = spark.createDataFrame([(x, y) for x in limits_kmh for y in intervals_s], "limit_kmh int, interval_s int")
+    return settings.join(found, ["limit_kmh", "interval_s"], "left").fillna(0, ["alerts", "vehicles", "breaches", "unreported"])
+
+
 def alert_summary_by_vehicle(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per alerting vehicle: how many alerts and breaches, when, and the CMA range."""
     alerts = speed_alerts(spark, data_dir, cfg)

@@ -163,6 +163,59 @@ FROM episodes e JOIN firsts f USING (vehicle_id) WHERE e.alerts = 0
 """
 )
 
+BREACH_ALERT_LATENCY_SQL = (
+    _W
+    + "," + TICKS_CTE
+    + """,
+runs AS (
+    SELECT vehicle_id, breach_start, arg_max_null(next_timestamp, "timestamp") AS ended
+    FROM states WHERE over GROUP BY ALL
+),
+raised AS (
+    SELECT vehicle_id, breach_start, min(tick_us) AS first_alert_us FROM ticks WHERE over GROUP BY ALL
+)
+SELECT vehicle_id, breach_start, first_alert_us, (first_alert_us - breach_start) / 1e6 AS latency_s,
+       (ended - breach_start) / 1e6 AS lasted_s
+FROM runs LEFT JOIN raised USING (vehicle_id, breach_start)
+"""
+)
+
+# Every pair of five limits and four check intervals.
+ALERT_SETTINGS_COMPARISON_SQL = _W + """,
+limits AS (SELECT unnest([15, 20, 25, 30, 40]) AS limit_kmh),
+intervals AS (SELECT unnest([5, 30, 60, 300]) AS interval_s),
+marked AS (
+    SELECT vehicle_id, "timestamp", next_timestamp, t0, limit_kmh, cma >= limit_kmh AS above FROM run, limits
+),
+opened AS (
+    SELECT *, CASE WHEN above AND NOT coalesce(lag(above) OVER (PARTITION BY vehicle_id, limit_kmh ORDER BY "timestamp"), false)
+              THEN "timestamp" END AS opens
+    FROM marked
+),
+breached AS (
+    SELECT *, max(opens) OVER (PARTITION BY vehicle_id, limit_kmh ORDER BY "timestamp"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS started
+    FROM opened
+),
+checked AS (
+    SELECT vehicle_id, limit_kmh, started, interval_s, t0, interval_s * 1000000 AS i,
+           greatest(1, ("timestamp" - t0 + interval_s * 1000000 - 1) // (interval_s * 1000000)) AS lo,
+           (least(coalesce(next_timestamp - 1, h - 30000000 + interval_s * 1000000), h - 30000000 + interval_s * 1000000) - t0)
+               // (interval_s * 1000000) AS hi
+    FROM breached, intervals, horizon WHERE above
+),
+per_breach AS (
+    SELECT vehicle_id, limit_kmh, interval_s, started, sum(greatest(0, hi - lo + 1)) AS raised,
+           min(CASE WHEN lo <= hi THEN t0 + lo * i END) - started AS latency_us
+    FROM checked GROUP BY vehicle_id, limit_kmh, interval_s, started
+)
+SELECT limit_kmh, interval_s, CAST(coalesce(sum(raised), 0) AS BIGINT) AS alerts,
+       count(DISTINCT vehicle_id) FILTER (WHERE raised > 0) AS vehicles, count(started) AS breaches,
+       count(started) FILTER (WHERE raised = 0) AS unreported, avg(latency_us) / 1e6 AS mean_latency_s
+FROM (FROM limits, intervals) LEFT JOIN per_breach USING (limit_kmh, interval_s)
+GROUP BY limit_kmh, interval_s
+"""
+
 _ALERTS = "WITH alerts AS (" + PERIODIC_SPEED_ALERTS_SQL + ")"
 
 ALERT_SUMMARY_BY_VEHICLE_SQL = _ALERTS + """

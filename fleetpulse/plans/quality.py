@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package, stage
+from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.operators.greedy import greedy_speed_filter
 from fleetpulse.operators.ordered_scan import add_chunks, with_running
 from fleetpulse.operators.quantiles import exact_quantiles
-from fleetpulse.plans.history import DEFAULT_MAX_KMH, hour_start_from_micros
+from fleetpulse.plans.history import DEFAULT_MAX_KMH, horizon, hour_start_from_micros, monitor_states
 from fleetpulse.schemas import PING_COLUMNS, PING_ROW_COLUMNS
-from fleetpulse.sources.sinks import write_table
+from fleetpulse.sources.sinks import write_json_lines, write_table
 from fleetpulse.sources.tables import read_pings, read_vehicle_states
 
 DEFAULT = MonitorConfig()
@@ -147,3 +148,43 @@ def clean_gps_tracks(
     output = output or new_work_dir(spark, "clean-pings")
     write_table(cleaned, output)
     return spark.read.schema(cleaned.schema).parquet(output)
+
+
+def gps_fault_alerts(
+    spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT, max_kmh: float = DEFAULT_MAX_KMH, output: str | None = None
+) -> DataFrame:
+    """Per alerting vehicle, which alerts exist only because of GPS faults, and which they hide.
+
+    The monitor runs on the kept pings and on the cleaned tracks, with the same
+    check times, and the checks that alert are compared.  The clean run's alerts
+    are written as single-line JSON to ``output``, by default a fresh work folder.
+    """
+    columns = ["vehicle_id", "timestamp", "next_timestamp", "cma", "over", "breach_start", "breach_finish"]
+    raw = stage(monitor_states(spark, data_dir, cfg).select(*columns, "t0"), "raw-states")
+    clean = M.motion_states(clean_gps_tracks(spark, data_dir, max_kmh), cfg, chunk_rows(spark)).select(*columns)
+    # Every clean ping is a kept one too, so the first check's time comes with its own row.
+    clean = stage(clean.join(raw.select("vehicle_id", "timestamp", "t0"), ["vehicle_id", "timestamp"]), "clean-states")
+    end = horizon(spark, data_dir, cfg)
+    write_json_lines(A.alerts_from_states(clean, cfg, end), output or new_work_dir(spark, "clean-alerts"))
+
+    def alerting(states: DataFrame, is_raw: bool) -> DataFrame:
+        ticks = A.owned_ticks(states.where(F.col("over")), cfg, end)
+        return ticks.select("vehicle_id", "k", F.lit(is_raw).alias("_raw"), F.lit(not is_raw).alias("_clean"))
+
+    checks = alerting(raw, True).unionByName(alerting(clean, False)).groupBy("vehicle_id", "k").agg(F.max("_raw").alias("_raw"), F.max("_clean").alias("_clean"))
+    counts = checks.groupBy("vehicle_id").agg(
+        F.count(F.when(F.col("_raw") & F.col("_clean"), 1)).alias("confirmed"),
+        F.count(F.when(~F.col("_clean"), 1)).alias("false_alerts"),
+        F.count(F.when(~F.col("_raw"), 1)).alias("missed_alerts"),
+    )
+    last_raw = raw.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_kept"), F.max_by("cma", "timestamp").alias("raw_cma"))
+    last_clean = clean.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_left"), F.max_by("cma", "timestamp").alias("clean_cma"))
+    return counts.join(last_raw, "vehicle_id").join(last_clean, "vehicle_id", "left").select(
+        "vehicle_id",
+        "confirmed",
+        "false_alerts",
+        "missed_alerts",
+        (F.col("_kept") - F.coalesce("_left", F.lit(0).cast("long"))).alias("dropped_pings"),
+        "raw_cma",
+        "clean_cma",
+    )

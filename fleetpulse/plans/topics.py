@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
-from fleetpulse.operators.ordered_scan import add_chunks, with_neighbors
+from fleetpulse.operators.ordered_scan import add_chunks, with_neighbors, with_running
 from fleetpulse.schemas import ALERT, ALERT_COLUMNS, PING_COLUMNS
 from fleetpulse.sources import messages as MSG
 from fleetpulse.sources import ping_files as PF
@@ -221,6 +221,40 @@ def alert_cadence_gaps(spark: SparkSession, data_dir: str, max_gap_s: int = DEFA
     )
 
 
+def locate_archived_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived alert with the place and route its vehicle last reported before it.
+
+    Lost fixes at (0, 0) give no place; an alert without an earlier ping keeps
+    nulls.  Pings and alerts form one sequence for each vehicle, and a running
+    maximum of the pings' (time, place) in it finds the last ping of each alert
+    without a range join.
+    """
+    pings = read_pings(spark, data_dir).where(M.is_finite(F.col("lat")) & M.is_finite(F.col("lon")))
+    kept = pings.groupBy("vehicle_id", "timestamp").agg(
+        F.min(F.struct("record_ts", "lat", "lon", F.col("line_id").isNull().alias("_none"), "line_id")).alias("p")
+    )
+    kept = kept.where(~((F.col("p.lat") == 0) & (F.col("p.lon") == 0)))
+    fix = F.struct(F.col("timestamp").alias("at"), "p.lat", "p.lon", "p.line_id")
+    alerts = archived_alerts(read_alert_messages(spark, data_dir)).select(
+        F.col("vehicleId").alias("vehicle_id"), (F.col("eventTimestamp") * 1_000_000).alias("_at"), F.lit(1).alias("_alert"), "eventTimestamp", "cumAvgSpeed"
+    )
+    events = kept.select("vehicle_id", F.col("timestamp").alias("_at"), F.lit(0).alias("_alert"), fix.alias("_fix")).unionByName(
+        alerts, allowMissingColumns=True
+    )
+    chunked = add_chunks(events, ["vehicle_id"], "_at", chunk_rows(spark))
+    found = with_running(chunked, ["vehicle_id"], ["_at", "_alert"], {"_last": ("max", "_fix")}).where(F.col("_alert") == 1)
+    return found.select(
+        F.col("vehicle_id").alias("vehicleId"),
+        "eventTimestamp",
+        "cumAvgSpeed",
+        F.col("_last.at").alias("position_timestamp"),
+        "_last.lat",
+        "_last.lon",
+        "_last.line_id",
+        (F.col("_at") - F.col("_last.at")).alias("age_us"),
+    )
+
+
 def reconcile_alert_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per vehicle: archived live alerts against alerts recomputed from the ping history."""
     from fleetpulse.plans.history import speed_alerts

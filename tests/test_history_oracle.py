@@ -16,6 +16,8 @@ CASES = [
     (H.vehicles_over_limit, S.VEHICLES_OVER_LIMIT_SQL, ["vehicleId"]),
     (H.breach_episodes, S.BREACH_EPISODES_SQL, ["vehicle_id", "breach_start"]),
     (H.unreported_breaches, S.UNREPORTED_BREACHES_SQL, ["vehicle_id", "breach_start"]),
+    (H.breach_alert_latency, S.BREACH_ALERT_LATENCY_SQL, ["vehicle_id", "breach_start"]),
+    (H.alert_settings_comparison, S.ALERT_SETTINGS_COMPARISON_SQL, ["limit_kmh", "interval_s"]),
     (H.alert_summary_by_vehicle, S.ALERT_SUMMARY_BY_VEHICLE_SQL, ["vehicleId"]),
     (H.alerts_per_hour, S.ALERTS_PER_HOUR_SQL, ["hour_start"]),
     (H.alerts_in_seconds, S.ALERTS_IN_SECONDS_SQL, ["vehicleId", "eventTimestamp"]),

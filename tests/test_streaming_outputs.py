@@ -81,6 +81,22 @@ def test_redelivered_messages_are_dropped_across_a_restart(spark, tmp_path):
     assert sorted((x.value, x.offset) for x in got) == [("a", 0), ("b", 1), ("c", 11)]
 
 
+def test_rekeyed_messages_across_a_restart(spark, tmp_path):
+    sent = []
+    options = {"work_dir": str(tmp_path / "work"), "send": lambda df: sent.extend(map(tuple, df.collect()))}
+    first = [ping("7", 0, 53.3), "broken", None, ping("07", 1, 53.3), ping("7", 0, 53.3)]
+    jobs.rekey_ping_topic(spark, "", messages=add(spark, tmp_path / "in", first), **options)
+    second = [ping("7", 2, 53.3).replace(", ", ",\n"), ping("8", 2, 53.3)]
+    got = jobs.rekey_ping_topic(spark, "", messages=add(spark, tmp_path / "in", second, first=10), **options).collect()
+    assert sorted((x.offset, x.key, x.value) for x in got) == [
+        (0, "7", first[0]), (3, "07", first[3]), (4, "7", first[4]), (10, "7", second[0]), (11, "8", second[1])
+    ]
+    assert len({(x.key, x.target_partition) for x in got}) == 3
+    assert sorted(sent) == sorted((x.key, x.value, x.target_partition) for x in got)
+    bad = spark.read.parquet(str(tmp_path / "work" / "quarantine")).collect()
+    assert [(x.offset, x.value) for x in bad] == [(1, "broken")]
+
+
 @pytest.mark.parametrize("text", ["46.0", "4.50", "1e3", "12345678901234567890123456789012345678901234", "-7"])
 def test_numbers_in_text_fields_keep_their_text(spark, text):
     value = ping("VEHICLE", 0, 53.3).replace('"VEHICLE"', text)

@@ -162,3 +162,29 @@ def test_cadence_gaps_and_reconciliation(spark, request, which):
         assert rec.loc[v, "archived"] == len(a) and rec.loc[v, "recomputed"] == len(r)
         status = "both" if len(a) and len(r) else ("archive_only" if len(a) else "recomputed_only")
         assert rec.loc[v, "status"] == status
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_alerts_are_located_at_the_last_ping(spark, request, which):
+    from bisect import bisect_right
+
+    data_dir = request.getfixturevalue(which)
+    pings = spark.read.parquet(os.path.join(data_dir, "pings.parquet")).where("not isnan(lat) and not isnan(lon)").collect()
+    best = {}
+    for p in pings:
+        rank = (p.record_ts, p.lat, p.lon, p.line_id is None, (p.line_id or "").encode())
+        if (p.vehicle_id, p.timestamp) not in best or rank < best[p.vehicle_id, p.timestamp][0]:
+            best[p.vehicle_id, p.timestamp] = (rank, (p.timestamp, p.lat, p.lon, p.line_id))
+    tracks = {}
+    for (vehicle, _), (_, fix) in sorted(best.items(), key=lambda x: x[0]):
+        if fix[1:3] != (0, 0):
+            tracks.setdefault(vehicle, []).append(fix)
+    got = topics.locate_archived_alerts(spark, data_dir).collect()
+    archive = {(x.vehicleId, x.eventTimestamp): x.cumAvgSpeed for x in topics.archive_alert_topic(spark, data_dir).collect()}
+    assert {(x.vehicleId, x.eventTimestamp): x.cumAvgSpeed for x in got} == archive and len(got) == len(archive)
+    for x in got:
+        track = tracks.get(x.vehicleId, [])
+        at = bisect_right([t[0] for t in track], x.eventTimestamp * 1_000_000)
+        want = track[at - 1] if at else (None,) * 4
+        assert (x.position_timestamp, x.lat, x.lon, x.line_id) == want
+        assert x.age_us == (x.eventTimestamp * 1_000_000 - want[0] if at else None)
