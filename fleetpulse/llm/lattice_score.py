@@ -210,15 +210,20 @@ class WordModel:
 
     def scores(self, pieces: Column, counts: list[Column]) -> list[Column]:
         """Log10 probability of a word in each group, from its lattice score and its counts."""
-        d, total = self.discount, int(self.tokens.sum())
-        everywhere = F.exp(pieces)
-        if total:
-            n = sum(counts[1:], counts[0])
-            everywhere = F.greatest(n - d, F.lit(0.0)) / total + everywhere * (d * self.all_kinds / total)
-        return [
-            F.log10(F.greatest(F.greatest(n - d, F.lit(0.0)) / int(t) + everywhere * (d * int(k) / int(t)) if t and k else everywhere, F.lit(1e-300)))
-            for n, t, k in zip(counts, self.tokens, self.kinds, strict=True)
-        ]
+
+        def with_count(n: Column, total: int, kinds: int, other: Column) -> Column:
+            """Natural log of a count's share and what the discount leaves to ``other``, also a logarithm.
+
+            Beside a count, a probability too small for a double changes nothing;
+            without one, the logarithm is kept as it is.
+            """
+            if not (total and kinds):
+                return other
+            other = other + float(np.log(self.discount * kinds / total))
+            return F.when(n > 0, F.ln((n - self.discount) / total + F.exp(other))).otherwise(other)
+
+        everywhere = with_count(sum(counts[1:], counts[0]), int(self.tokens.sum()), self.all_kinds, pieces)
+        return [with_count(n, int(t), int(k), everywhere) / float(np.log(10)) for n, t, k in zip(counts, self.tokens, self.kinds, strict=True)]
 
 
 def look_up(frequent: KeyIndex, counts: np.ndarray, scores: np.ndarray) -> Callable[[pa.Array], dict]:

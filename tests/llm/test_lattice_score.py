@@ -60,3 +60,13 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     found = score_documents(docs, "learn").collect()[0]
     assert (found.n_known, found.train_tokens) == (0, 0) and found.score < 0
     assert score_documents(docs.limit(0), "learn").collect() == []
+
+
+def test_long_unseen_words_score_by_their_length(spark):
+    rng = random.Random(3)
+    rows = [(i, made_up(rng, 100, 900), "en", True, "") for i in range(40)]
+    rows += [(100 + n, "".join(rng.choices("qxzjkvw", k=1000 * n)), "en", False, "") for n in (1, 2, 4)]
+    score = {x.doc_id: x.score for x in score_documents(spark.createDataFrame(rows, SCHEMA), "learn").collect()}
+    assert score[101] < -1000
+    assert score[102] / score[101] == pytest.approx(2, rel=0.1)
+    assert score[104] / score[101] == pytest.approx(4, rel=0.1)
