@@ -20,4 +20,9 @@ PAGES = [
     <div id="comments"><p>My grandfather wound that clock every week for thirty years, and it never lost a minute.</p></div></article></body></html>""",
     """<div class="sidebar"><h4>Weather</h4><p>Sunny with some clouds in the north and a light wind from the sea.</p></div><div class="post"><p>+Today I planted beans.</p><p>+They need warm soil, a pole to climb and little else, which is why I like them more than peas.</p></div>
     <div class="newsletter"><p>Get our letter every Friday with tips for the garden and the kitchen.</p></div>""",
+    """<html><body class="single has-sidebar"><div id="site-header"><p>The Mill Gazette, read in the valley since the first wheel turned</p></div><article class="post type-post tag-economy tag-search"><h1>+Flour gets dearer</h1>
+    <p>+The mill asks a tenth more for each sack from next week on, as the harvest was small.</p><p>+Bakers are worried.</p><div class="post-tags"><p>Filed under flour, harvest, prices and other things of the valley</p></div></article>
+    <div class="comment-list"><p>Then I will bake with rye again, as my mother did in the lean years.</p></div></body></html>""",
+    """<html><body><div class="content has-sidebar"><div class="post type-post tag-social"><h2>+A bridge for walkers</h2><p>+The new bridge opens in spring and spares walkers the long way round by the ford.</p><p>+It is made of oak.</p></div></div>
+    <div class="right-sidebar"><p>Our shop has maps of all the paths in the valley and the hills.</p></div></body></html>""",
 ]

@@ -36,11 +36,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTAINERS = frozenset("article aside body button details dialog div dl fieldset figure footer form header html main menu nav ol section table ul".split())
 ASIDE = frozenset("aside button dialog fieldset footer form header menu nav".split())
 MAIN = frozenset(("article", "main"))
-# Parts of class names, ids and roles that mark what isn't main text.
+# Containers of the article or the whole page: their class names tell its topics and layout.
+WHOLE = frozenset(("article", "body", "html", "main"))
+# Class names, ids and roles of what isn't main text.  Every part of a name must fit:
+# "has-sidebar" is a layout, and "tag-economy" tells what a post is about.
+OTHER_PART = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|login|masthead|menu|"
+    r"modal|nav[a-z]*|newsletter|notices?|pagination|pager|popup|promo[a-z]*|related|repl(?:y|ies)|responses?|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|"
+    r"tags?|toolbar|widget)"
+)
+BEFORE_PART = r"(?:article|bottom|entry|global|left|main|mobile|page|post|primary|right|secondary|site|sub|top|user)"
+AFTER_PART = (
+    r"(?:area|articles?|author|bar|block|body|bottom|box|buttons?|cloud|container|content|form|icons?|inner|items?|left|links?|list|main|media|meta|outer|panel|posts?|primary|"
+    r"right|secondary|section|slot|text|title|top|unit|wrap|wrapper|[0-9]+)"
+)
 OTHER_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|login|masthead|menu|"
-    r"modal|nav\w*|newsletter|notices?|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|responses?|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
-    r"tags?|toolbar|widget)(?:[^a-z]|$)"
+    rf"(?:^|\s)(?!tag[-_]+(?!cloud|links?\b|list\b))(?:{BEFORE_PART}[-_]+)*{OTHER_PART}(?:[-_]+(?:{OTHER_PART}|{AFTER_PART}))*(?=\s|$)"
 )
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|entry|main|post|story|text|body)(?:[^a-z]|$)")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -105,7 +116,7 @@ def blocks_of(page: str) -> list[Block]:
         elif not x[4].endswith("/"):
             _, other, main = open_tags[-1]
             names = " ".join(a or b or c for a, b, c in NAMES.findall(x[4])).lower() if x[4] else ""
-            apart = tag in ASIDE or bool(names and OTHER_NAMES.search(names))
+            apart = tag in ASIDE or bool(names and tag not in WHOLE and OTHER_NAMES.search(names))
             open_tags.append((tag, other or apart, main or tag in MAIN or bool(names and MAIN_NAMES.search(names))))
     if at < len(page):
         add(page[at:])

@@ -10,6 +10,11 @@ PAGES = {
     hunt\tby   night, and <b>most</b> of them<br>hear better than they see.<p>They are quiet.<script>var x = "<p>no</p>";</script>
     <!-- a comment --></main><aside>Other birds that people like to read about on this site</aside>
     <ol class="comment-list"><li>I saw one last night near the old barn behind our house.</li></ol><footer>&copy; Birds</footer>""": "Owls & more\nOwls hunt by night, and most of them hear better than they see.\nThey are quiet.",
+    # Class names that tell a post's tags and the page's layout.
+    """<body class="home right-sidebar"><article class="post type-post tag-economy comments-open"><p>Eggs cost more again this week.</p><p>The hens of the valley lay less in the cold, and feed is dear.</p></article>
+    <div class="post-comments"><p>We keep our own hens now and have more eggs than we can eat.</p></div>""": "Eggs cost more again this week.\nThe hens of the valley lay less in the cold, and feed is dear.",
+    """<div class="content has-sidebar"><div class="post tag-search"><p>The lost dog is home.</p><p>A miller found it by the weir on Sunday and gave it some bread.</p></div></div>
+    <div class="sidebar"><p>Ask at our desk for help with lost and found things of all kinds.</p></div>""": "The lost dog is home.\nA miller found it by the weir on Sunday and gave it some bread.",
     "": "",
     "<p>": "",
     "Only some plain text without any markup at all": "Only some plain text without any markup at all",
