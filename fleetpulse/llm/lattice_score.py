@@ -13,6 +13,8 @@ over the languages' models.  A plain word-count score is given beside it.
 from __future__ import annotations
 
 import os
+import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,8 +30,9 @@ from fleetpulse.llm.words import TextSlice, Words, lists, mix, text_slices, word
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
+# Texts are lower-cased from A to Z only.
+CAPITALS = re.compile("[A-Z]")
 STARTS_WORD = np.uint64(0xA5A5A5A5DEADBEEF)
-LONGEST = 16
 # Words of at least this share of all tokens, at most a million, are sent to every task.
 FREQUENT = 1e-6
 # Languages with a model of their own, those of most documents; all others share one.
@@ -54,7 +57,7 @@ def vocabulary_pieces(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
             text, begins = model.id_to_piece(i), model.id_to_piece(i).startswith(WORD_START)
             word = text.removeprefix(WORD_START)
-            if WORD_START not in word and word == word.lower() and len(word.encode()) <= LONGEST:
+            if WORD_START not in word and not CAPITALS.search(word):
                 # Scores fall by one from each merge to the next; frequency falls about as one over the rank.
                 pieces[word.encode(), begins] = 1 / (10 - model.get_score(i))
     for b in range(256):
@@ -64,11 +67,12 @@ def vocabulary_pieces(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 @dataclass
 class Lattice:
-    """The pieces' keys and log probabilities; the last score belongs to no piece."""
+    """The pieces' keys and log probabilities, and the lengths that pieces have; the last score belongs to no piece."""
 
     keys: np.ndarray
     scores: np.ndarray
     alone: int
+    sizes: list[int]
 
     def __post_init__(self) -> None:
         self.index = KeyIndex(self.keys)
@@ -84,7 +88,7 @@ class Lattice:
         for end in range(1, len(counts) - 1):
             n = counts[end]
             paths = []
-            for length in range(1, min(end, LONGEST) + 1):
+            for length in self.sizes[: bisect_right(self.sizes, end)]:
                 at = starts[:n] + end
                 keys = part.hashes(at - length, at)
                 tries = [(keys, before[end - length][:n])]
@@ -123,7 +127,7 @@ class Lattice:
     def fitted(self, uses: np.ndarray) -> Lattice:
         """The same pieces with probabilities from expected counts."""
         uses = uses[:-1] + LEAST_COUNT
-        return Lattice(self.keys, np.append(np.log(uses / uses.sum()), NEVER).astype(np.float32), self.alone)
+        return Lattice(self.keys, np.append(np.log(uses / uses.sum()), NEVER).astype(np.float32), self.alone, self.sizes)
 
 
 def first_lattice(path: str) -> Lattice:
@@ -132,7 +136,7 @@ def first_lattice(path: str) -> Lattice:
     keys = TextSlice(0, np.frombuffer(b"".join(pieces), np.uint8), bounds).hashes(bounds[:-1], bounds[1:])
     keys = np.where(begins, mix(keys ^ STARTS_WORD), keys)
     alone = next(i for i, x in enumerate(pieces) if not x)
-    return Lattice(keys, np.append(np.log(weights / weights.sum()), NEVER).astype(np.float32), alone)
+    return Lattice(keys, np.append(np.log(weights / weights.sum()), NEVER).astype(np.float32), alone, sorted({len(x) for x in pieces if x}))
 
 
 def distinct_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

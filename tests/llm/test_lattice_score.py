@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from texts import LOWER, WORD, made_up
 
 from fleetpulse.llm.lattice_score import VOCABULARY, by_length, first_lattice, score_documents, vocabulary_pieces
@@ -70,3 +71,12 @@ def test_long_unseen_words_score_by_their_length(spark):
     assert score[101] < -1000
     assert score[102] / score[101] == pytest.approx(2, rel=0.1)
     assert score[104] / score[101] == pytest.approx(4, rel=0.1)
+
+
+def test_all_lower_case_pieces_are_used():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    words = {model.id_to_piece(i).removeprefix("▁") for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+    pieces = set(vocabulary_pieces(path)[0])
+    assert {x.encode() for x in words if "▁" not in x and x == x.translate(LOWER)} <= pieces
+    assert max(map(len, pieces)) in first_lattice(path).sizes
