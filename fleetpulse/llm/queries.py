@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import new_work_dir
+from fleetpulse.config import new_work_dir, stage
 from fleetpulse.llm.byte_pairs import decode_ids, encode_texts
 from fleetpulse.llm.decontamination import contaminated_pairs
 from fleetpulse.llm.kneser_ney import judge_fluency
@@ -17,10 +18,13 @@ from fleetpulse.llm.language import predict_language
 from fleetpulse.llm.lattice_score import score_documents
 from fleetpulse.llm.ngram_join import near_duplicates
 from fleetpulse.llm.page_text import extract_text
+from fleetpulse.llm.passages import without_repeats
 from fleetpulse.llm.quality_rules import judge_quality
 from fleetpulse.llm.token_files import read_token_files, write_token_files
 from fleetpulse.llm.tasks import with_results
+from fleetpulse.llm.spelling import spelling_variants
 from fleetpulse.llm.toxicity import held_out, score_toxicity
+from fleetpulse.llm.whitening import fixed_point, whiten
 from fleetpulse.sources.tables import read_table
 
 
@@ -99,3 +103,46 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = predict_language(docs, docs.where(~held_out()), keep=["doc_id"])
     return found.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components of all embeddings, one row for each component."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    found, model, error = whiten(vectors.where(F.col("vector").isNotNull()), "vector", 32, keep=["vec_id"])
+    shares = model.variances / model.trace if model else []
+    return found.select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*[F.lit(float(x)) for x in shares]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def long_words(docs: DataFrame) -> DataFrame:
+    """Counts of words of seven letters and more that occur twice or more.
+
+    To have misspellings of known origin, one word in 31 (by a checksum of the
+    document's id and the word) loses one of its letters.
+    """
+    found = F.regexp_extract_all("text", F.lit("([A-Za-z\\u00C0-\\u00FF]{7,})"))
+    lower = F.transform(found, lambda x: F.translate(x, string.ascii_uppercase, string.ascii_lowercase))
+    runs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.explode(lower).alias("run"))
+    check = F.crc32(F.concat("id", F.lit(":"), "run"))
+    at = (check % F.char_length("run")).cast("int")
+    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.char_length("run")))
+    words = runs.select(F.when(check % 31 == 0, cut).otherwise(F.col("run")).alias("word"))
+    return words.where(F.char_length("word") >= 7).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of all documents with its likely right spelling."""
+    return spelling_variants(stage(long_words(read_table(spark, data_dir, "documents")), "long-words"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the rest."""
+    found = without_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
