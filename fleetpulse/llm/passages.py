@@ -91,27 +91,27 @@ class RepeatSketch:
             edges = np.searchsorted(found, np.arange(0, count + PART, PART))
             for i in np.flatnonzero(np.diff(edges)):
                 own = slice(edges[i], edges[i + 1])
-                packed = (found[own] - i * PART) * 2 + twice[own]
-                yield pa.RecordBatch.from_pydict({"part": [int(i)], "cells": [packed.astype(np.int32).tobytes()]})
+                steps = np.diff((found[own] - i * PART) * 2 + twice[own], prepend=0)
+                kind = np.min_scalar_type(steps.max())
+                yield pa.RecordBatch.from_pydict({"part": [int(i)], "kind": [kind.str], "cells": [steps.astype(kind).tobytes()]})
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Counts stop at 2.  Rows come ordered by part, so one part is held at a time."""
             part, counts = None, np.zeros(0, np.uint8)
             for batch in batches:
-                for at, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for at, kind, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     if at != part:
                         if part is not None:
                             yield pa.RecordBatch.from_pydict({"part": [part], "cells": [np.packbits(counts > 1).tobytes()]})
                         part, counts = at, np.zeros(PART, np.uint8)
-                    packed = np.frombuffer(data, np.int32)
+                    packed = np.cumsum(np.frombuffer(data, kind), dtype=np.int64)
                     counts[packed >> 1] = np.minimum(2, counts[packed >> 1] + 1 + (packed & 1))
             if part is not None:
                 yield pa.RecordBatch.from_pydict({"part": [part], "cells": [np.packbits(counts > 1).tobytes()]})
 
-        form = "part long, cells binary"
-        sketches = docs.select(text).mapInArrow(task_sketch, form).repartition("part").sortWithinPartitions("part")
+        sketches = docs.select(text).mapInArrow(task_sketch, "part long, kind string, cells binary").repartition("part").sortWithinPartitions("part")
         self.repeated = np.zeros(-(-count // PART) * PART // 8, np.uint8)
-        for x in sketches.mapInArrow(add_up, form).toLocalIterator():
+        for x in sketches.mapInArrow(add_up, "part long, cells binary").toLocalIterator():
             self.repeated[x.part * PART // 8 :][: PART // 8] = np.frombuffer(x.cells, np.uint8)
 
     def may_repeat(self, keys: np.ndarray) -> np.ndarray:
@@ -132,7 +132,7 @@ def ranges(text: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Spans of words that an earlier document has: ``_id``, ``_mark``, and the list ``spans`` of ``at`` and ``upto``.
+    """Spans of words that an earlier document has: ``_id``, ``_mark``, and the list ``spans`` of ``at`` and ``length``.
 
     ``docs`` has ``_id``, ``_mark`` and ``text``.
     """
@@ -140,7 +140,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     ship_package(spark)
     sketch = spark.sparkContext.broadcast(RepeatSketch(docs, "text", window))
     kind = docs.schema["_id"].dataType.simpleString()
-    names = ["_id", "_mark", "high", "low", "at", "upto", "later"]
+    names = ["_id", "_mark", "high", "low", "at", "length", "later"]
 
     def compare(ids: list, marks: list, found: list[tuple]) -> Iterator[pa.RecordBatch]:
         """Windows that an earlier document of the same task has are settled here; the first document of each
@@ -162,7 +162,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             "high": np.concatenate([high[here], mix((spans[0] * 31 + spans[1]).astype(np.uint64))]).view(np.int64),
             "low": np.concatenate([low[here], np.zeros(len(spans[0]), np.int32)]),
             "at": np.concatenate([at[here], spans[1]]).astype(np.int32),
-            "upto": np.concatenate([at[here] + window, spans[2]]).astype(np.int32),
+            "length": np.concatenate([np.full(here.sum(), window), spans[2] - spans[1]]).astype(np.int32),
             "later": np.concatenate([np.zeros(here.sum(), bool), np.ones(len(spans[0]), bool)]),
         }
         order = np.lexsort((columns["at"], columns["text"]))
@@ -197,11 +197,11 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield from compare(ids, marks, found)
 
-    form = f"_id {kind}, _mark long, high long, low int, at int, upto int, later boolean"
+    form = f"_id {kind}, _mark long, high long, low int, at int, length int, later boolean"
     rows = docs.select("_id", "_mark", "text").mapInArrow(candidates, form)
     first = F.min("_id").over(Window.partitionBy("high", "low", "later"))
-    spans = rows.select("_id", "_mark", "at", "upto", (F.col("later") | (F.col("_id") > first)).alias("gone")).where("gone")
-    return spans.groupBy("_id", "_mark").agg(F.collect_list(F.struct("at", "upto")).alias("spans"))
+    spans = rows.select("_id", "_mark", "at", "length", (F.col("later") | (F.col("_id") > first)).alias("gone")).where("gone")
+    return spans.groupBy("_id", "_mark").agg(F.collect_list(F.struct("at", "length")).alias("spans"))
 
 
 def kept_words(texts: pa.Array) -> dict:
@@ -210,15 +210,16 @@ def kept_words(texts: pa.Array) -> dict:
     flat = spans.flatten()
     sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
     of_text = np.repeat(np.arange(len(texts)), sizes)
-    at, upto = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("at", "upto"))
+    at, length = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("at", "length"))
     out = []
     for part in text_slices(texts.field("text")):
         words = words_of(part)
         begin = np.cumsum(words.counts) - words.counts
         own = slice(*np.searchsorted(of_text, [part.first, part.first + len(part)]))
         change = np.zeros(len(words.text) + 1, np.int64)
-        np.add.at(change, begin[of_text[own] - part.first] + at[own], 1)
-        np.add.at(change, begin[of_text[own] - part.first] + upto[own], -1)
+        first = begin[of_text[own] - part.first] + at[own]
+        np.add.at(change, first, 1)
+        np.add.at(change, first + length[own], -1)
         kept = np.cumsum(change)[:-1] == 0
         text = words.text[kept]
         more = np.zeros(len(text), bool)
