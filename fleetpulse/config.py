@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -66,6 +69,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 STAGE_CONF = "fleetpulse.stageIntermediates"
+_staged = threading.local()
 
 
 def stage(df, name: str):
@@ -81,10 +85,34 @@ def stage(df, name: str):
     if spark.conf.get(STAGE_CONF, "true").lower() != "true":
         return df
     path = new_work_dir(spark, name)
+    if getattr(_staged, "paths", None) is not None:
+        _staged.paths.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` writes inside the block when the block ends.
+
+    For jobs that run for long, such as the micro-batches of a stream.  Whatever
+    is built on these tables must have been written by then.
+    """
+    before, _staged.paths = getattr(_staged, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _staged.paths:
+            remove_folder(spark, path)
+        _staged.paths = before
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself, in whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return os.path.join(shared_dir(spark), "fleetpulse", f"{name}-{uuid.uuid4().hex[:12]}")
