@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +27,14 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, cap: bo
     return F.lit(EARTH_RADIUS_KM) * (F.lit(2.0) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a)))
 
 
+def haversine_between(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """:func:`haversine_km` for whole arrays, for functions that run inside tasks."""
+    half_dlat, half_dlon = np.radians(lat2 - lat1) / 2, np.radians(lon2 - lon1) / 2
+    a = np.sin(half_dlat) ** 2 + np.sin(half_dlon) ** 2 * np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
+    a = np.minimum(a, 1.0)
+    return EARTH_RADIUS_KM * 2.0 * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+
+
 def span_hours(ts: Column, prev_ts: Column) -> Column:
     """Duration between two microsecond timestamps, in hours."""
     return (ts - prev_ts).cast("double") / F.lit(MICROS_PER_HOUR_D)

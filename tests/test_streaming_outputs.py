@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from fleetpulse.config import MonitorConfig
 from fleetpulse.schemas import ALERT_COLUMNS, MESSAGE, PING_FIELDS
 from fleetpulse.sources.messages import decode_pings
 from fleetpulse.streaming import jobs
@@ -138,3 +139,18 @@ def test_wall_clock_checks(spark):
     assert call(40_000, [(T0 + (70 + i) * 1_000_000, 53.31, -6.2) for i in range(4)]) == []
     assert state.timeout == 21_000
     assert call(61_000, []) == []
+
+
+def test_wall_clock_monitor_ends_and_repeats_its_alerts(spark, tmp_path):
+    stream = add(spark, tmp_path / "in", [ping("7", 0, 53.30), "broken", ping("7", 60, 53.32), ping("8", 0, 53.3), ping("8", 60, 53.3)])
+    cfg = MonitorConfig(interval_us=2_000_000)
+    got = jobs.wall_clock_alerts(spark, "", cfg, str(tmp_path / "work"), checks_after_input=4, messages=stream).collect()
+    assert len(got) >= 2 and {x.vehicleId for x in got} == {"7"}
+    times = sorted(x.eventTimestamp for x in got)
+    assert all(b - a >= 2 for a, b in zip(times, times[1:], strict=False))
+    assert {(x.timestampStart, x.timestampFinish) for x in got} == {(T0 + 60_000_000, T0 + 60_000_000)}
+
+
+def test_wall_clock_monitor_ends_without_input(spark, tmp_path):
+    stream = add(spark, tmp_path / "in", [None])
+    assert jobs.wall_clock_alerts(spark, "", MonitorConfig(interval_us=1_000_000), str(tmp_path / "work"), messages=stream).collect() == []
