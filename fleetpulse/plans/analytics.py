@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import chunk_rows
+from fleetpulse.config import MICROS_PER_HOUR, chunk_rows, stage
+from fleetpulse.operators import alerts as A
+from fleetpulse.operators import motion as M
 from fleetpulse.operators.quantiles import exact_quantiles
 from fleetpulse.plans.history import hour_start_from_micros, segments
+from fleetpulse.plans.quality import clean_gps_tracks
 from fleetpulse.sources.tables import read_pings
 
 MICROS_PER_DAY = 86_400_000_000
@@ -72,3 +75,39 @@ def speed_by_line_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.join(median, ["line_id", "hour"], "inner").select(
         "line_id", "hour", "segments", "mean_kmh", "median_kmh", "stopped_share"
     )
+
+
+# Cells of 0.005 degrees, and the silence after which a vehicle's next ping starts anew.
+CELLS_PER_DEGREE = 200
+LONGEST_SEGMENT_US = 10 * 60 * 1_000_000
+
+
+def traffic_slowdown_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when buses are held up: the median speed of each place and UTC hour of day.
+
+    ``free_kmh`` is the speed that the place allows when traffic flows, the 85th
+    percentile over all hours, and ``speed_ratio`` sets the median against it.
+    Speeds are those between accepted pings of the cleaned tracks, and belong to
+    where and when they end.
+    """
+    tracks = clean_gps_tracks(spark, data_dir).select("vehicle_id", "timestamp", "lat", "lon")
+    segs = M.with_segments(tracks, chunk_rows(spark))
+    hour = F.pmod(A.floor_div(F.col("timestamp"), F.lit(MICROS_PER_HOUR).cast("long")), F.lit(24)).cast("int")
+    placed = stage(
+        segs.where(F.col("timestamp") - F.col("prev_timestamp") <= LONGEST_SEGMENT_US).select(
+            F.floor(F.col("lat") * CELLS_PER_DEGREE).cast("int").alias("cell_lat"),
+            F.floor(F.col("lon") * CELLS_PER_DEGREE).cast("int").alias("cell_lon"),
+            hour.alias("hour"),
+            "vehicle_id",
+            "speed_kmh",
+        ),
+        "placed-segments",
+    )
+    cell = ["cell_lat", "cell_lon"]
+    counts = placed.groupBy(*cell, "hour").agg(F.count(F.lit(1)).alias("segments"), F.countDistinct("vehicle_id").alias("vehicles"))
+    median = exact_quantiles(placed, [*cell, "hour"], "speed_kmh", {"median_kmh": 0.5}, chunk_rows(spark))
+    free = exact_quantiles(placed, cell, "speed_kmh", {"free_kmh": 0.85}, chunk_rows(spark))
+    ratio = F.when(F.col("free_kmh") != 0, F.col("median_kmh") / F.col("free_kmh"))
+    return counts.join(median, [*cell, "hour"]).join(free, cell).select(
+        *cell, "hour", "segments", "vehicles", "median_kmh", "free_kmh", ratio.alias("speed_ratio")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MICROS_PER_DAY, MonitorConfig, chunk_rows, new_work_dir, stage
+from fleetpulse.config import MICROS_PER_DAY, MICROS_PER_HOUR, MonitorConfig, chunk_rows, new_work_dir, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.schemas import ALERT, PING_COLUMNS
@@ -294,22 +294,42 @@ def alert_settings_comparison(
     return settings.join(found, ["limit_kmh", "interval_s"], "left").fillna(0, ["alerts", "vehicles", "breaches", "unreported"])
 
 
-def alert_summary_by_vehicle(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Per alerting vehicle: how many alerts and breaches, when, and the CMA range."""
-    alerts = speed_alerts(spark, data_dir, cfg)
-    return alerts.groupBy("vehicleId").agg(
-        F.count(F.lit(1)).alias("alerts"),
+def alert_ranges(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """The rows of :func:`speed_alerts` as ranges: one for each ping whose state raised alerts.
+
+    ``alerts`` checks, an interval apart, from ``first_tick_us`` to
+    ``last_tick_us``, all with the same breach and average.  A vehicle that stays
+    silent in breach for days is a single row.
+    """
+    lo, hi = _tick_range(cfg, horizon(spark, data_dir, cfg))
+    interval = F.lit(int(cfg.interval_us)).cast("long")
+    over = monitor_states(spark, data_dir, cfg).where(F.col("over")).withColumns({"_lo": lo, "_hi": hi})
+    return over.where("_lo <= _hi").select(
+        F.col("vehicle_id").alias("vehicleId"),
+        F.col("breach_start").alias("timestampStart"),
+        F.col("cma").alias("cumAvgSpeed"),
+        (F.col("t0") + F.col("_lo") * interval).alias("first_tick_us"),
+        (F.col("t0") + F.col("_hi") * interval).alias("last_tick_us"),
+        (F.col("_hi") - F.col("_lo") + 1).alias("alerts"),
+    )
+
+
+def alert_counts_by_vehicle(ranges: DataFrame) -> DataFrame:
+    """Per vehicle: alerts and breaches, the first and last alert (seconds), and the range of the average."""
+    second = F.lit(1_000_000).cast("long")
+    return ranges.groupBy("vehicleId").agg(
+        F.sum("alerts").alias("alerts"),
         F.countDistinct("timestampStart").alias("breaches"),
-        F.min("eventTimestamp").alias("first_alert"),
-        F.max("eventTimestamp").alias("last_alert"),
+        A.floor_div(F.min("first_tick_us"), second).alias("first_alert"),
+        A.floor_div(F.max("last_tick_us"), second).alias("last_alert"),
         F.min("cumAvgSpeed").alias("min_cma"),
         F.max("cumAvgSpeed").alias("max_cma"),
     )
 
 
-def hour_start_from_seconds(seconds: Column) -> Column:
-    """The whole UTC hour containing an epoch-seconds value, as a timestamp."""
-    return F.timestamp_seconds(A.floor_div(seconds, F.lit(3600).cast("long")) * F.lit(3600))
+def alert_summary_by_vehicle(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Per alerting vehicle: how many alerts and breaches, when, and the CMA range."""
+    return alert_counts_by_vehicle(alert_ranges(spark, data_dir, cfg))
 
 
 def hour_start_from_micros(micros: Column) -> Column:
@@ -322,16 +342,23 @@ def utc_date_from_micros(micros: Column) -> Column:
 
 
 def alerts_per_hour(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    """Fleet-wide alert load per UTC hour of the check time."""
-    alerts = speed_alerts(spark, data_dir, cfg)
-    return (
-        alerts.withColumn("hour_start", hour_start_from_seconds(F.col("eventTimestamp")))
-        .groupBy("hour_start")
-        .agg(
-            F.count(F.lit(1)).alias("alerts"),
-            F.countDistinct("vehicleId").alias("vehicles"),
-            F.avg("cumAvgSpeed").alias("mean_cma"),
-        )
+    """Fleet-wide alert load per UTC hour of the check time.
+
+    Each range of alerts is cut at the full hours, and the checks of a part
+    follow from its length, so no alert has a row of its own.
+    """
+    hour, interval = F.lit(MICROS_PER_HOUR).cast("long"), F.lit(int(cfg.interval_us)).cast("long")
+    first, last = F.col("first_tick_us"), F.col("last_tick_us")
+    hours = F.explode(F.sequence(A.floor_div(first, hour), A.floor_div(last, hour)))
+    parts = alert_ranges(spark, data_dir, cfg).withColumn("_hour", hours)
+    # Checks of the range before the end of the hour, less those before its start.
+    upto = A.floor_div(F.least(last, (F.col("_hour") + 1) * hour - 1) - first, interval)
+    before = A.floor_div(F.greatest(first - 1, F.col("_hour") * hour - 1) - first, interval)
+    parts = parts.withColumn("_n", upto - before).where("_n > 0")
+    return parts.groupBy(F.timestamp_micros(F.col("_hour") * hour).alias("hour_start")).agg(
+        F.sum("_n").alias("alerts"),
+        F.countDistinct("vehicleId").alias("vehicles"),
+        (F.sum(F.col("cumAvgSpeed") * F.col("_n")) / F.sum("_n")).alias("mean_cma"),
     )
 
 

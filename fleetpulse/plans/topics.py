@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir
+from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.operators.ordered_scan import add_chunks, with_neighbors, with_running
@@ -21,7 +21,7 @@ from fleetpulse.schemas import ALERT, ALERT_COLUMNS, PING_COLUMNS
 from fleetpulse.sources import messages as MSG
 from fleetpulse.sources import ping_files as PF
 from fleetpulse.sources.sinks import write_json_lines, write_table
-from fleetpulse.sources.versioned import latest_version, next_version, version_path
+from fleetpulse.sources.versioned import insert_new
 from fleetpulse.sources.tables import read_alert_messages, read_ping_lines, read_ping_messages, read_pings
 
 DEFAULT = MonitorConfig()
@@ -35,6 +35,22 @@ def decode_ping_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("partition", "offset", "valid", *PING_COLUMNS)
 
 
+def recover_quarantined_pings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Recover malformed ping messages that still hold all that the speed monitor needs.
+
+    That is a time, a vehicle and a place.  Other fields keep their value where it
+    is valid and are null where it isn't.  The pings are added to the ``pings``
+    under ``table``, once however often this runs; the other messages stay in
+    ``quarantine``.
+    """
+    found = stage(MSG.salvage_pings(read_ping_messages(spark, data_dir)), "malformed-pings")
+    table = table or new_work_dir(spark, "recovered-pings")
+    rest = found.where(~F.col("usable")).select("partition", "offset", "record_ts", "value", "reason")
+    write_table(rest, os.path.join(table, "quarantine"))
+    pings = found.where(F.col("usable")).select("partition", "offset", "record_ts", *PING_COLUMNS)
+    return insert_new(spark, pings, os.path.join(table, "pings"), ["partition", "offset"])
+
+
 def malformed_ping_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine report of ping messages that cannot be decoded, with the first reason that applies."""
     decoded = MSG.decode_pings(read_ping_messages(spark, data_dir))
@@ -151,25 +167,6 @@ def archived_alerts(messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_alert_archive(spark: SparkSession, new_alerts: DataFrame, table: str) -> DataFrame:
-    """Insert alerts whose (vehicleId, eventTimestamp) is not yet in the archive table.
-
-    Rows already archived are never changed, so merging the same messages again
-    is a no-op.  The new version is written beside the old one and then read
-    back; the old version is left in place.
-    """
-    current = latest_version(spark, table)
-    if current is None:
-        merged = new_alerts
-    else:
-        old = spark.read.parquet(current)
-        fresh = new_alerts.join(old.select("vehicleId", "eventTimestamp"), ["vehicleId", "eventTimestamp"], "left_anti")
-        merged = old.unionByName(fresh)
-    target = version_path(table, next_version(spark, table))
-    write_table(merged.select(*ALERT_COLUMNS), target)
-    return spark.read.parquet(target)
-
-
 def archive_alert_topic(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Decode and de-duplicate the alert topic and merge it into the alert archive.
 
@@ -179,7 +176,7 @@ def archive_alert_topic(spark: SparkSession, data_dir: str, table: str | None =
     work = table or new_work_dir(spark, "alert-archive")
     bad = MSG.decode_alerts(messages).where(~F.col("valid"))
     write_table(bad.select("partition", "offset", "record_ts", "value", "reason"), os.path.join(work, "quarantine"))
-    return merge_alert_archive(spark, archived_alerts(messages), os.path.join(work, "alerts"))
+    return insert_new(spark, archived_alerts(messages), os.path.join(work, "alerts"), ["vehicleId", "eventTimestamp"])
 
 
 def malformed_alert_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -257,17 +254,18 @@ def locate_archived_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_alert_archive(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Per vehicle: archived live alerts against alerts recomputed from the ping history."""
-    from fleetpulse.plans.history import speed_alerts
+    from fleetpulse.plans.history import alert_counts_by_vehicle, alert_ranges
 
     archived = archived_alerts(read_alert_messages(spark, data_dir)).groupBy("vehicleId").agg(
         F.count(F.lit(1)).alias("archived"),
         F.min("eventTimestamp").alias("archived_first"),
         F.max("eventTimestamp").alias("archived_last"),
     )
-    recomputed = speed_alerts(spark, data_dir, cfg).groupBy("vehicleId").agg(
-        F.count(F.lit(1)).alias("recomputed"),
-        F.min("eventTimestamp").alias("recomputed_first"),
-        F.max("eventTimestamp").alias("recomputed_last"),
+    recomputed = alert_counts_by_vehicle(alert_ranges(spark, data_dir, cfg)).select(
+        "vehicleId",
+        F.col("alerts").alias("recomputed"),
+        F.col("first_alert").alias("recomputed_first"),
+        F.col("last_alert").alias("recomputed_last"),
     )
     both = archived.join(recomputed, "vehicleId", "full_outer")
     zero = F.lit(0).cast("long")
@@ -288,6 +286,39 @@ def reconcile_alert_archive(spark: SparkSession, data_dir: str, cfg: MonitorConf
     )
 
 
+def missing_alerts(alerts: DataFrame, archived: DataFrame, apart_s: int) -> DataFrame:
+    """The ``alerts`` for which the archive has none of the same vehicle within ``apart_s`` seconds.
+
+    Times are cut into steps of that length, and an archived alert stands in for
+    its own step and both beside it, so equal steps are all that is compared.
+    """
+    step = F.floor(F.col("eventTimestamp") / apart_s)
+    near = archived.select(
+        F.col("vehicleId").alias("_vehicle"), F.col("eventTimestamp").alias("_time"), F.explode(F.sequence(step - 1, step + 1)).alias("_step")
+    )
+    same = (F.col("vehicleId") == F.col("_vehicle")) & (step == F.col("_step"))
+    return alerts.join(near, same & (F.abs(F.col("eventTimestamp") - F.col("_time")) <= apart_s), "left_anti")
+
+
+def backfill_alert_archive(
+    spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT, table: str | None = None
+) -> DataFrame:
+    """Repair the alert archive after outages of the live monitor.
+
+    Adds the alerts that the ping history calls for where the archive, as it was
+    before the run, has none within one interval.  They have ``backfilled`` set;
+    archived rows stay as they are.  Repairing ``table`` again adds nothing.
+    """
+    from fleetpulse.plans.history import speed_alerts
+
+    keys = ["vehicleId", "eventTimestamp"]
+    table = table or os.path.join(new_work_dir(spark, "repaired-archive"), "alerts")
+    live = archived_alerts(read_alert_messages(spark, data_dir)).withColumn("backfilled", F.lit(False))
+    archive = insert_new(spark, live, table, keys)
+    missing = missing_alerts(speed_alerts(spark, data_dir, cfg), archive, int(cfg.interval_us // 1_000_000))
+    return insert_new(spark, missing.withColumn("backfilled", F.lit(True)), table, keys)
+
+
 def encode_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """The recomputed alerts as compact JSON messages keyed by vehicle."""
     from fleetpulse.plans.history import speed_alerts

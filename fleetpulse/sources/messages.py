@@ -120,15 +120,8 @@ def _with_variant(df: DataFrame) -> DataFrame:
     return df.withColumn(VARIANT, F.expr("try_parse_json(value)"))
 
 
-def decode_pings(messages: DataFrame) -> DataFrame:
-    """Decode non-null ping messages: ``valid``, ``reason`` and the 15 typed ping fields.
-
-    All 15 fields are required and non-null; unknown fields are ignored.
-    ``timestamp`` and ``at_stop`` must be integral, the four doubles finite;
-    each of these may be a JSON number or a string holding one.  Text fields
-    must be JSON strings or numbers (taken as their text).  Fields are null
-    on a row that is not valid.
-    """
+def _typed_pings(messages: DataFrame) -> DataFrame:
+    """Non-null messages with ``valid``, ``reason`` and each ping field that is valid by itself (as ``_f_<name>``)."""
     df = _with_variant(messages.where(F.col("value").isNotNull()))
     names = [n for n, _ in PING_FIELDS]
     typed: dict[str, Column] = {}
@@ -145,14 +138,43 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     structure = _structure_reason(F.col("value"), names)
     all_typed = F.array(*[F.col(f"_f_{n}").isNotNull() for n in names])
     reason = F.coalesce(structure, F.when(~F.forall(all_typed, lambda x: x), F.lit("bad_type")))
-    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    out = df.select(
+    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def decode_pings(messages: DataFrame) -> DataFrame:
+    """Decode non-null ping messages: ``valid``, ``reason`` and the 15 typed ping fields.
+
+    All 15 fields are required and non-null; unknown fields are ignored.
+    ``timestamp`` and ``at_stop`` must be integral, the four doubles finite;
+    each of these may be a JSON number or a string holding one.  Text fields
+    must be JSON strings or numbers (taken as their text).  Fields are null
+    on a row that is not valid.
+    """
+    return _typed_pings(messages).select(
         *[c for c in messages.columns],
         "valid",
         "reason",
         *[F.when(F.col("valid"), F.col(f"_f_{n}")).cast(dtype).alias(n) for n, dtype in PING_FIELDS],
     )
-    return out
+
+
+# The fields that the speed monitor computes with.
+MONITORED = ["timestamp", "vehicle_id", "lat", "lon"]
+
+
+def salvage_pings(messages: DataFrame) -> DataFrame:
+    """Malformed ping messages with those of their fields that are valid, the others null.
+
+    ``usable`` tells whether the message is one JSON object in which all
+    :data:`MONITORED` fields are valid.
+    """
+    needed = F.array(*[F.col(f"_f_{n}").isNotNull() for n in MONITORED])
+    return _typed_pings(messages).where(~F.col("valid")).select(
+        *[c for c in messages.columns],
+        "reason",
+        (~F.col("reason").isin("empty", "not_json") & F.forall(needed, lambda x: x)).alias("usable"),
+        *[F.col(f"_f_{n}").cast(dtype).alias(n) for n, dtype in PING_FIELDS],
+    )
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:

@@ -69,6 +69,22 @@ def _text(v, allow_numbers):
     return None
 
 
+def ping_field(name, v):
+    """The value of one ping field, None if it isn't valid."""
+    if name in ("timestamp", "at_stop"):
+        return _integer(v, 64 if name == "timestamp" else 32, True)
+    return _double(v, True) if name in PING_DOUBLE else _text(v, True)
+
+
+def salvage_ping(value):
+    """All fields of a message that holds a time, a vehicle and a place, else None."""
+    reason, obj = _load(value)
+    if reason:
+        return None
+    out = {f: ping_field(f, obj.get(f)) for f in PING_FIELDS}
+    return None if any(out[f] is None for f in ("timestamp", "vehicle_id", "lat", "lon")) else out
+
+
 def decode_ping(value):
     """(reason, fields) for one non-null ping message; reason is None when valid."""
     reason, obj = _load(value)
@@ -81,14 +97,7 @@ def decode_ping(value):
     out = {}
     for f in PING_FIELDS:
         v = obj[f]
-        if f == "timestamp":
-            out[f] = _integer(v, 64, True)
-        elif f == "at_stop":
-            out[f] = _integer(v, 32, True)
-        elif f in PING_DOUBLE:
-            out[f] = _double(v, True)
-        else:
-            out[f] = _text(v, True)
+        out[f] = ping_field(f, v)
         if out[f] is None and not (f in PING_TEXT and isinstance(v, float)):
             return "bad_type", None
     return None, out
