@@ -7,6 +7,7 @@ some documents skips all else, and stripes can be read side by side.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -23,6 +24,8 @@ from fleetpulse.llm.token_chunks import PieceEncoder
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+# Documents that a task encodes at a time.
+TOGETHER = 500
 
 
 @lru_cache(2)
@@ -43,6 +46,14 @@ def piece_encoder(name: str) -> PieceEncoder:
     return PieceEncoder(encode, widths)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     """Every list with one more id at its end."""
     ends = ids.offsets.to_numpy().astype(np.int64)
@@ -62,13 +73,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, part, place = piece_encoder(VOCABULARY), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (x.slice(i, TOGETHER) for x in batches for i in range(0, len(x), TOGETHER)):
             ids = with_end(find(batch.column(1)), end_id)
             lengths = np.diff(ids.offsets.to_numpy()).astype(np.int64)
             starts = place + np.cumsum(lengths) - lengths
             place += int(lengths.sum())
             columns = [batch.column(0), pa.array(np.full(len(lengths), part, np.int32)), pa.array(starts), pa.array(lengths), ids]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "place", "n_tokens", "ids"])
+        return_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

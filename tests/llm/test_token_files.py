@@ -29,6 +29,22 @@ def test_files_hold_the_public_encoders_ids_in_order(spark):
     assert sorted(map(tuple, got.collect()), key=lambda x: x[1]) == want
 
 
+def rows_read(found) -> int:
+    """Rows that the file scan of a collected query handed on."""
+    found.collect()
+    return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_reads_only_the_rows_around_the_document(spark):
+    docs = spark.range(20_000).selectExpr("'' as ids", "2 * id as doc_id", "concat('document ', id) as text")
+    path = new_work_dir(spark, "test-token-files")
+    write_token_files(docs.coalesce(1), path)
+    stored = spark.read.orc(path)
+    assert rows_read(stored) == 20_000
+    assert 1 <= rows_read(stored.where("doc_id = 24680")) <= 1000  # the index leaves one group of rows
+    assert sum(rows_read(stored.where(f"doc_id = {i}")) for i in range(10_001, 10_041, 2)) <= 5000  # Bloom filters leave none, mostly
+
+
 def test_empty_table(spark):
     path = new_work_dir(spark, "test-token-files")
     write_token_files(spark.createDataFrame([], SCHEMA), path)
