@@ -10,6 +10,10 @@ JVM-side built-in expressions:
 * ``bad_type``: a field of the wrong JSON type, an integer field whose value
   is not integral or out of range, or a non-finite number.
 
+Nearly all pings are written alike: the 15 fields in order, none of them odd.
+One regular expression recognises such a message and takes it apart, so only the
+others are parsed and checked field by field.
+
 Rows whose value is null are skipped by the callers, as a topic consumer skips
 tombstones.
 """
@@ -120,9 +124,32 @@ def _with_variant(df: DataFrame) -> DataFrame:
     return df.withColumn(VARIANT, F.expr("try_parse_json(value)"))
 
 
+# What the fields of an ordinary ping look like in JSON.  Its time may be in quotation marks.
+_USUAL = {
+    T.StringType: r'"([^"\\\x00-\x1f]*+)"',
+    T.LongType: r"(-?(?:0|[1-9][0-9]{0,17}))",
+    T.IntegerType: r"(-?(?:0|[1-9][0-9]{0,8}))",
+    T.DoubleType: r"(-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,17})?)",
+}
+
+
+def _usual_parts() -> Column:
+    """The texts of all fields of an ordinary ping message, null for any other message."""
+    space = r"[ \t\r\n]*+"
+    forms = {name: _USUAL[type(dtype)] for name, dtype in PING_FIELDS}
+    forms["timestamp"] = rf'(?<time>"?){forms["timestamp"]}\k<time>'
+    fields = [f'"{name}"{space}:{space}{form}{space}' for name, form in forms.items()]
+    pattern = rf"^{space}\{{{space}" + f",{space}".join(fields) + rf"\}}{space}\z"
+    # A control character can't be part of a field.
+    taken_apart = F.regexp_replace("value", pattern, "\x01".join(f"${i}" for i in range(2, len(fields) + 2)))
+    return F.when(taken_apart != F.col("value"), F.split(taken_apart, "\x01"))
+
+
 def _typed_pings(messages: DataFrame) -> DataFrame:
     """Non-null messages with ``valid``, ``reason`` and each ping field that is valid by itself (as ``_f_<name>``)."""
-    df = _with_variant(messages.where(F.col("value").isNotNull()))
+    df = messages.where(F.col("value").isNotNull()).withColumn("_parts", _usual_parts())
+    usual = F.col("_parts").isNotNull()
+    df = df.withColumn(VARIANT, F.when(~usual, F.expr("try_parse_json(value)")))
     names = [n for n, _ in PING_FIELDS]
     typed: dict[str, Column] = {}
     for name, dtype in PING_FIELDS:
@@ -134,11 +161,12 @@ def _typed_pings(messages: DataFrame) -> DataFrame:
             typed[name] = double_field(name, allow_text=True)
         else:
             typed[name] = text_field(name, allow_numbers=True)
-    df = df.select("*", *[c.alias(f"_f_{n}") for n, c in typed.items()])
+    found = [F.when(usual, F.get("_parts", F.lit(i)).cast(dtype)).otherwise(typed[n]).alias(f"_f_{n}") for i, (n, dtype) in enumerate(PING_FIELDS)]
+    df = df.select("*", *found)
     structure = _structure_reason(F.col("value"), names)
     all_typed = F.array(*[F.col(f"_f_{n}").isNotNull() for n in names])
     reason = F.coalesce(structure, F.when(~F.forall(all_typed, lambda x: x), F.lit("bad_type")))
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return df.withColumn("reason", F.when(~usual, reason)).withColumn("valid", F.col("reason").isNull())
 
 
 def decode_pings(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from plain_decode import decode_ping
 
 from fleetpulse.config import MonitorConfig
 from fleetpulse.schemas import ALERT_COLUMNS, MESSAGE, PING_FIELDS
@@ -105,6 +106,34 @@ def test_numbers_in_text_fields_keep_their_text(spark, text):
     assert (found.valid, found.vehicle_id) == (True, text)
 
 
+def test_messages_close_to_the_usual_form(spark):
+    usual = ping("7", 60, 53.25)
+    number = f'"timestamp": {T0 + 60_000_000}'
+    changed = {
+        "usual": usual,
+        "quoted time": usual.replace(number, f'"timestamp": "{T0}"'),
+        "half a quotation mark": usual.replace(number, f'"timestamp": "{T0}'),
+        "leading zero": usual.replace("53.25", "053.25"),
+        "exponent": usual.replace("53.25", "5.325e1"),
+        "quoted number": usual.replace("53.25", '"53.25"'),
+        "minus zero": usual.replace('"at_stop": 0', '"at_stop": -0'),
+        "fraction": usual.replace('"at_stop": 0', '"at_stop": 0.5'),
+        "control character": usual.replace('"7"', '"7\x01"'),
+        "escape": usual.replace('"7"', '"\\u0037"'),
+        "strange line end": usual + "\u2028",
+        "line end": usual + "\n",
+        "more behind it": usual + "{}",
+        "long time": usual.replace(number, '"timestamp": 99999999999999999999'),
+        "other order": json.dumps(dict(reversed(json.loads(usual).items()))),
+        "one more field": usual.replace("{", '{"more": 1, ', 1),
+    }
+    got = {x.value: x for x in decode_pings(messages(spark, list(changed.values()))).collect()}
+    for name, value in changed.items():
+        reason, fields = decode_ping(value)
+        assert got[value].reason == reason, name
+        assert reason or all(got[value][f] == v for f, v in fields.items()), name
+
+
 class State:
     """Stands in for a vehicle's state, with a clock that the test sets."""
 
