@@ -66,6 +66,7 @@ def speed_by_line_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     segs = segs.withColumn(
         "hour", F.floor(F.pmod(F.col("timestamp"), F.lit(MICROS_PER_DAY)) / F.lit(3_600_000_000)).cast("int")
     )
+    segs = stage(segs.select("line_id", "hour", "km", "speed_kmh"), "line-segments")
     stats = segs.groupBy("line_id", "hour").agg(
         F.count(F.lit(1)).alias("segments"),
         F.avg("speed_kmh").alias("mean_kmh"),

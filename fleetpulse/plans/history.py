@@ -489,7 +489,8 @@ def trip_sessions(spark: SparkSession, data_dir: str, gap_us: int = DEFAULT_TRIP
     """Split each vehicle's track into trips wherever it is silent for more than ``gap_us``."""
     from fleetpulse.operators.ordered_scan import with_running
 
-    segs = M.with_segments(kept_pings(spark, data_dir), chunk_rows(spark), keep=["line_id"])
+    kept = stage(kept_pings(spark, data_dir).select("vehicle_id", "timestamp", "lat", "lon", "line_id"), "kept-pings")
+    segs = stage(M.with_segments(kept, chunk_rows(spark), keep=["line_id"]), "trip-segments")
     starts = F.col("prev_timestamp").isNull() | ((F.col("timestamp") - F.col("prev_timestamp")) > F.lit(int(gap_us)))
     segs = segs.withColumn("_starts", starts).withColumn("_start_ts", F.when(F.col("_starts"), F.col("timestamp")))
     trips = with_running(segs, ["vehicle_id"], ["timestamp"], {"trip_start": ("max", "_start_ts")})
