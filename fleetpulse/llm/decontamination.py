@@ -102,7 +102,8 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, contained: float =
     ``text``.  Containment is the share of the item's distinct five-word
     shingles, A to Z in lower case, that the document holds; a pair is returned
     from ``contained`` on.  An item of fewer than five words is one shingle,
-    which only a document of just these words holds.  Null and empty texts match
+    which only a document of just these words holds;
+    :func:`documents_with_phrases` finds it in others.  Null and empty texts match
     nothing, on either side.  Repeated rows give one pair; rows with a null id
     give none.
     """
@@ -127,6 +128,50 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, contained: float =
     )
 
 
+def phrase_keys(window: int | None) -> Callable[[pa.Array], dict]:
+    """The function from texts to keys of phrases: all of ``window`` words, or whole texts shorter than a shingle."""
+
+    def one(part: TextSlice) -> dict:
+        words = words_of(part)
+        text, keys = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for size in range(1, SHINGLE_WORDS) if window is None else [window]:
+            found, first = words.windows(size)
+            where = words.text[first]
+            wanted = slice(None) if window else words.counts[where] == size
+            text, keys = np.concatenate([text, where[wanted]]), np.concatenate([keys, mix(found ^ np.uint64(size))[wanted]])
+        return {"keys": lists(*distinct(text, keys), len(part))}
+
+    return lambda texts: joined([one(part) for part in text_slices(texts, lower=True)]) or {"keys": pa.array([], pa.list_(pa.int64()))}
+
+
+def documents_with_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold a benchmark item of fewer than five words: ``doc_id``, ``item_id``.
+
+    So short an item may be a common phrase, which is no sign of a leak by
+    itself; that is why these pairs come apart from :func:`contaminated_pairs`.
+    """
+    items = with_results(benchmark.where("item_id is not null"), lambda: phrase_keys(None), "keys array<long>", ["item_id", "text"])
+    items = items.select("row.item_id", "row.text", F.explode("keys").alias("key"))
+    items = stage(items.withColumn("size", F.size(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)")))).drop("text").distinct(), "benchmark-phrases")
+    pairs = docs.sparkSession.createDataFrame([], docs.select("doc_id").schema).join(items.select("item_id"), F.lit(False))
+    for size in sorted(x["size"] for x in items.select("size").distinct().collect()):
+        own = items.where(F.col("size") == size).select("item_id", "key")
+        known = Bitmap(own, "key")
+
+        def hits(size=size, known=known) -> Callable[[pa.Array], dict]:
+            def find(texts: pa.Array) -> dict:
+                keys = phrase_keys(size)(texts)["keys"]
+                kept = known.has(keys.values.to_numpy())
+                ends = np.concatenate([[0], np.cumsum(kept)])[keys.offsets.to_numpy()]
+                return {"keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), keys.values.filter(pa.array(kept)))}
+
+            return find
+
+        found = with_results(docs.where("doc_id is not null"), hits, "keys array<long>", ["doc_id"])
+        pairs = pairs.union(found.select("row.doc_id", F.explode("keys").alias("key")).join(own, "key").select("doc_id", "item_id"))
+    return pairs.distinct()
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     return docs.join(contaminated_pairs(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

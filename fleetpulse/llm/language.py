@@ -25,6 +25,7 @@ SLICE = 1 << 18
 # Documents of each language to learn from, and stretches taken from each of them.
 DOCUMENTS = 400
 STRETCHES = 8
+GROUPS = 64
 STEPS = 300
 BATCH = 256
 RATE = 0.02
@@ -173,8 +174,11 @@ def take_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def learn_languages(docs: DataFrame, documents: int = DOCUMENTS) -> Network | None:
     """A network trained on at most ``documents`` documents of each value of ``lang``; None without any."""
     known = docs.where("doc_id is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents)
+    # The first by hash of each group, then the first of these: a language of any size is ranked by many tasks.
+    chosen = known.select("doc_id", "lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(GROUPS)).alias("_group"))
+    for keys in (["lang", "_group"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents)
     chosen = chosen.select(F.col("doc_id").alias("_chosen")).distinct()
     texts = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("_chosen")).select("lang", "text")
     rows = texts.mapInArrow(take_stretches, "lang string, bytes binary").toArrow()
@@ -196,11 +200,12 @@ def predict_language(docs: DataFrame, known: DataFrame, keep: list[str] | None =
     network = learn_languages(known)
     if network is None:
         return docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    ready = docs.withColumn("_lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = with_results(ready, lambda: labeller(network), "lang_pred string, score double", [*(keep or docs.columns), "_lettered"])
-    known_text = F.col("row._lettered")
+    lettered = max(docs.columns, key=len) + "_"  # no column has this name
+    ready = docs.withColumn(lettered, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = with_results(ready, lambda: labeller(network), "lang_pred string, score double", [*(keep or docs.columns), lettered])
+    known_text = F.col("row")[lettered]
     return found.select(
-        F.col("row").dropFields("_lettered").alias("row"),
+        F.col("row").dropFields(lettered).alias("row"),
         F.when(known_text, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(known_text, F.col("score")).otherwise(0.0).alias("score"),
     )

@@ -200,10 +200,9 @@ def labelled_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             for part in text_slices(pa.array([text])):
                 part = characters(part)
-                whole = part.data.tobytes().decode("utf-32-le", "surrogatepass").lower()
-                if len(whole) == len(part.data):
-                    for word in {whole[a:b] for a, b in zip(*letter_runs(part), strict=True)}:
-                        counts.setdefault(word, [0, 0])[label != 1] += 1  # toxic first
+                whole = part.data.tobytes().decode("utf-32-le", "surrogatepass")
+                for word in {whole[a:b].lower() for a, b in zip(*letter_runs(part), strict=True)}:
+                    counts.setdefault(word, [0, 0])[label != 1] += 1  # toxic first
     yield pa.RecordBatch.from_pydict({"word": list(counts), "toxic": [x[0] for x in counts.values()], "other": [x[1] for x in counts.values()]})
 
 

@@ -1,8 +1,8 @@
 import random
 
-from texts import edited, made_up, shingle_set
+from texts import LOWER, WORD, edited, made_up, shingle_set
 
-from fleetpulse.llm.decontamination import clean_documents, contaminated_pairs
+from fleetpulse.llm.decontamination import clean_documents, contaminated_pairs, documents_with_phrases
 
 SCHEMA = "doc_id long, text string, item_id string"
 
@@ -50,3 +50,21 @@ def test_empty_tables(spark):
     assert contaminated_pairs(docs.limit(0), items).collect() == []
     assert contaminated_pairs(docs, items.limit(0)).collect() == []
     assert clean_documents(docs, items.limit(0)).count() == docs.count()
+
+
+def test_short_items_are_found_inside_documents(spark):
+    rng = random.Random(4)
+    items = [(1, "just three words"), (2, "W7"), (3, "w7 W8"), (4, "w1 w2 w3 w4 w5"), (5, None), (6, " "), (7, "just three  words"), (None, "w7")]
+    docs = [f"{made_up(rng, 200, 40)} Just three\nwords {made_up(rng, 900, 40)}", made_up(rng, 300, 40), "just three wordsy", "w7", "", None]
+    rows = [(i, x, "clash") for i, x in enumerate(docs)] + [(None, "w7", "")]
+    found = documents_with_phrases(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    want = set()
+    for item_id, item in items:
+        wanted = WORD.findall((item or "").translate(LOWER))
+        for doc_id, text, _ in rows:
+            words = WORD.findall((text or "").translate(LOWER))
+            held = any(words[i : i + len(wanted)] == wanted for i in range(len(words)))
+            if None not in (item_id, doc_id) and 0 < len(wanted) < 5 and held:
+                want.add((doc_id, item_id))
+    assert sorted(map(tuple, found.collect())) == sorted(want) and (0, 1) in want
+    assert documents_with_phrases(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items[3:4], "item_id long, text string")).collect() == []

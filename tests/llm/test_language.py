@@ -4,7 +4,7 @@ import numpy as np
 
 from fleetpulse.llm.language import Layer, predict_language
 
-SCHEMA = "doc_id long, text string, lang string, score string"
+SCHEMA = "doc_id long, text string, lang string, _lettered string"
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "elt", "ung", "ör"], "cc": ["ñe", "ció", "ado", "ll"]}
 
 

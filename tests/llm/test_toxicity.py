@@ -74,6 +74,14 @@ def test_held_out_documents_and_odd_ones(spark):
     assert all(x.h == (x.doc_id is not None and zlib.crc32(str(x.doc_id).encode()) % 4 == 2) for x in marked)
 
 
+def test_terms_are_learned_from_texts_that_grow_in_lower_case(spark):
+    # The capital I with a dot becomes two characters.
+    rows, labels = tables(spark)
+    docs = spark.createDataFrame([(i, f"İyi {x}", "", "") for i, x, *_ in rows], SCHEMA)
+    got = {x.row.doc_id: x.predicted for x in score_toxicity(docs, labels).collect()}
+    assert all(got[i] == (i % 5 == 0) for i in range(600))
+
+
 def test_without_documents_or_labels(spark):
     rows, labels = tables(spark)
     docs = spark.createDataFrame(rows, SCHEMA)
