@@ -1,78 +1,99 @@
-"""A greedy per-vehicle filter, chunked: keep a ping when the speed from the last kept ping is plausible.
+"""A greedy per-vehicle filter: keep a ping when the speed from the last kept ping is plausible.
 
-Whether a ping is kept depends on the last ping *kept* before it, so the rule
-is sequential.  It is still spread over many tasks:
+Every ping has one successor, the first later ping that it lets pass, and the
+kept pings are those on the path from the vehicle's first ping.  The path is
+followed by many tasks at once:
 
 1. each vehicle's time-ordered pings are cut into chunks (see
-   :mod:`fleetpulse.operators.ordered_scan`) and every chunk is filtered on its
-   own, in one ``applyInPandas`` call, assuming its first ping is kept;
-2. a small table with one row per chunk checks every assumption against the
-   previous chunk's last kept ping: the assumption holds when that ping
-   would keep the chunk's first ping, or when the chunk was already filtered
-   from exactly that ping;
-3. chunks whose assumption fails are filtered again from the right ping, and
-   the check repeats.  Each round settles at least the first unsettled chunk
-   of every vehicle, so the loop ends; with rare jumps one round is usual.
+   :mod:`fleetpulse.operators.ordered_scan`), and each chunk works out its pings'
+   successors and where the path from each of them ends inside the chunk;
+2. these few ends look for their successors in the chunks that follow;
+3. that gives a small table of pointers from chunk to chunk, whose reach doubles
+   with every round, so the number of rounds is the logarithm of the chunks;
+4. each chunk on the path is walked from the ping at which the path enters it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetpulse.config import stage
+from fleetpulse.config import ship_package, stage
 from fleetpulse.functions.geo import EARTH_RADIUS_KM, MICROS_PER_HOUR_D
 from fleetpulse.operators.motion import segment_speed
-from fleetpulse.operators.ordered_scan import CHUNK, KEY_FIRST, add_chunks
+from fleetpulse.operators.ordered_scan import CHUNK, add_chunks
 
 KEY, TS = "vehicle_id", "timestamp"
-_RESULT = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField(CHUNK, T.LongType()),
-        T.StructField(TS, T.LongType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("_kept", T.BooleanType()),
-        T.StructField("_a_ts", T.LongType()),
-        T.StructField("_a_lat", T.DoubleType()),
-        T.StructField("_a_lon", T.DoubleType()),
-    ]
-)
-
-
-def _speed(a_ts, a_lat, a_lon, ts, lat, lon) -> float:
-    """Same arithmetic as :func:`fleetpulse.operators.motion.segment_speed`."""
-    half_dlat = np.radians(lat - a_lat) / 2
-    half_dlon = np.radians(lon - a_lon) / 2
-    h = np.sin(half_dlat) * np.sin(half_dlat) + np.sin(half_dlon) * np.sin(half_dlon) * np.cos(
-        np.radians(a_lat)
-    ) * np.cos(np.radians(lat))
-    h = min(h, 1.0)
-    km = EARTH_RADIUS_KM * (2.0 * np.arctan2(np.sqrt(h), np.sqrt(1.0 - h)))
-    return km / ((ts - a_ts) / MICROS_PER_HOUR_D)
-
-
-def _filter_chunk(limit: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(TS, kind="stable")
-        first = pdf.iloc[0]
-        anchor = None if pd.isna(first["_a_ts"]) else (int(first["_a_ts"]), float(first["_a_lat"]), float(first["_a_lon"]))
-        kept = np.zeros(len(pdf), dtype=bool)
-        for i, (ts, lat, lon) in enumerate(zip(pdf[TS].to_numpy(), pdf["lat"].to_numpy(), pdf["lon"].to_numpy())):
-            if anchor is None or _speed(anchor[0], anchor[1], anchor[2], int(ts), float(lat), float(lon)) <= limit:
-                kept[i] = True
-                anchor = (int(ts), float(lat), float(lon))
-        out = pdf[[KEY, CHUNK, TS, "lat", "lon", "_a_ts", "_a_lat", "_a_lon"]].copy()
-        out["_kept"] = kept
-        return out[[f.name for f in _RESULT.fields]]
+# Successors at most this many pings ahead are looked for in all pings at once.
+NEAR = 8
+
+
+def _speeds(ts: np.ndarray, lat: np.ndarray, lon: np.ndarray, a, b) -> np.ndarray:
+    """Speeds from pings ``a`` to pings ``b``, as :func:`fleetpulse.operators.motion.segment_speed` has them."""
+    half_dlat = np.radians(lat[b] - lat[a]) / 2
+    half_dlon = np.radians(lon[b] - lon[a]) / 2
+    h = np.sin(half_dlat) * np.sin(half_dlat) + np.sin(half_dlon) * np.sin(half_dlon) * np.cos(np.radians(lat[a])) * np.cos(np.radians(lat[b]))
+    h = np.minimum(h, 1.0)
+    return EARTH_RADIUS_KM * (2.0 * np.arctan2(np.sqrt(h), np.sqrt(1.0 - h))) / ((ts[b] - ts[a]) / MICROS_PER_HOUR_D)
+
+
+def successors(ts: np.ndarray, lat: np.ndarray, lon: np.ndarray, limit: float) -> np.ndarray:
+    """For each ping the position of the first later one that it lets pass, or the number of pings."""
+    n = len(ts)
+    out = np.full(n, n)
+    left = np.arange(n)
+    for step in range(1, NEAR + 1):
+        left = left[left + step < n]
+        passed = _speeds(ts, lat, lon, left, left + step) <= limit
+        out[left[passed]] = left[passed] + step
+        left = left[~passed]
+    for i in left:
+        start, width = i + NEAR + 1, 64
+        while start < n:
+            passed = np.flatnonzero(_speeds(ts, lat, lon, i, slice(start, start + width)) <= limit)
+            if len(passed):
+                out[i] = start + passed[0]
+                break
+            start, width = start + width, 4 * width
+    return out
+
+
+def _find_paths(limit: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Adds each ping's successor ``after``, itself if the chunk has none, and the ``end`` of its path."""
+
+    def run(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values(TS, ignore_index=True)
+        ts = chunk[TS].to_numpy()
+        after = successors(ts, chunk["lat"].to_numpy(), chunk["lon"].to_numpy(), limit)
+        after = np.where(after < len(ts), after, np.arange(len(ts)))
+        end = after
+        while not np.array_equal(further := end[end], end):
+            end = further
+        return chunk.assign(after=ts[after], end=ts[end])
 
     return run
 
 
+def _walk(chunk: pd.DataFrame) -> pd.DataFrame:
+    """The pings on the path that enters the chunk at ``entry``."""
+    chunk = chunk.sort_values(TS, ignore_index=True)
+    ts = chunk[TS].to_numpy()
+    after = np.searchsorted(ts, chunk["after"].to_numpy())
+    after[after == np.arange(len(ts))] = len(ts)
+    jumps = np.append(np.flatnonzero(after[:-1] != np.arange(1, len(ts))), len(ts) - 1)
+    kept = np.zeros(len(ts), bool)
+    at = int(np.searchsorted(ts, chunk["entry"].iloc[0]))
+    while at < len(ts):
+        jump = jumps[np.searchsorted(jumps, at)]
+        kept[at : jump + 1] = True
+        at = after[jump]
+    return chunk.loc[kept, [KEY, TS]]
+
+
 def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int) -> DataFrame:
     """``vehicle_id, timestamp`` of the pings kept by the greedy speed rule.
 
@@ -80,47 +101,67 @@ def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int)
     per vehicle.  A vehicle's first ping is kept; each later ping is kept when
     the speed from the last kept ping is at most ``max_kmh``.
     """
-    spark = positions.sparkSession
+    ship_package(positions.sparkSession)
     limit = float(max_kmh)
-    chunked = add_chunks(positions.select(KEY, TS, "lat", "lon"), [KEY], TS, target_rows).drop(KEY_FIRST)
-    chunked = stage(chunked, "greedy-input")
-    rounds = chunked.groupBy(KEY).agg(F.countDistinct(CHUNK).alias("n")).agg(F.max("n").alias("m")).first()["m"] or 0
-    todo = chunked.select(KEY, CHUNK).distinct().select(
-        KEY, CHUNK, *[F.lit(None).cast(t).alias(c) for c, t in (("_a_ts", "long"), ("_a_lat", "double"), ("_a_lon", "double"))]
-    )
-    results = None
-    for _ in range(int(rounds) + 1):
-        batch = chunked.join(todo, [KEY, CHUNK], "inner")
-        computed = batch.groupBy(KEY, CHUNK).applyInPandas(_filter_chunk(limit), _RESULT)
-        if results is not None:
-            computed = results.join(todo.select(KEY, CHUNK), [KEY, CHUNK], "left_anti").unionByName(computed)
-        results = stage(computed, "greedy-round")
-        todo = stage(_unsettled(results, limit), "greedy-todo")
-        if todo.limit(1).count() == 0:
-            break
-    return results.where(F.col("_kept")).select(KEY, TS)
-
-
-def _unsettled(results: DataFrame, limit: float) -> DataFrame:
-    """Chunks whose filtering started from the wrong ping, with the ping they must start from."""
-    point = F.struct(F.col(TS).alias("ts"), F.col("lat").alias("lat"), F.col("lon").alias("lon"))
-    anchor = F.struct(F.col("_a_ts").alias("ts"), F.col("_a_lat").alias("lat"), F.col("_a_lon").alias("lon"))
-    per_chunk = results.groupBy(KEY, CHUNK).agg(
-        F.min_by(point, TS).alias("_first"),
-        F.max_by(point, F.when(F.col("_kept"), F.col(TS))).alias("_last_kept"),
-        F.first(F.when(F.col("_a_ts").isNotNull(), anchor), ignorenulls=True).alias("_used"),
-    )
-    ws = Window.partitionBy(KEY).orderBy(CHUNK)
-    carried = F.coalesce(F.col("_last_kept"), F.col("_used"))
-    linked = per_chunk.select("*", F.lag(carried).over(ws).alias("_from"))
-    speed = segment_speed(
-        F.col("_first.lat"), F.col("_first.lon"), F.col("_from.lat"), F.col("_from.lon"), F.col("_first.ts"), F.col("_from.ts")
-    )[2]
-    settled: Column = (
-        F.when(F.col("_from").isNull(), F.col("_used").isNull())
-        .when(F.col("_used").isNull(), speed <= F.lit(limit))
-        .otherwise(F.col("_used") == F.col("_from"))
-    )
-    return linked.where(~settled).select(
-        KEY, CHUNK, F.col("_from.ts").alias("_a_ts"), F.col("_from.lat").alias("_a_lat"), F.col("_from.lon").alias("_a_lon")
-    )
+    chunked = add_chunks(positions.select(KEY, TS, "lat", "lon"), [KEY], TS, target_rows).select(KEY, CHUNK, TS, "lat", "lon")
+    schema = f"{KEY} string, {CHUNK} long, {TS} long, lat double, lon double, after long, end long"
+    paths = stage(chunked.groupBy(KEY, CHUNK).applyInPandas(_find_paths(limit), schema), "track-paths")
+    chunks = paths.groupBy(KEY, CHUNK).agg(F.min_by(F.struct(TS, "lat", "lon", "end"), TS).alias("first"))
+    chunks = stage(chunks.withColumn("place", F.row_number().over(Window.partitionBy(KEY).orderBy(CHUNK))), "track-chunks")
+
+    starts = chunks.where("place = 1").select(KEY, CHUNK, F.col(f"first.{TS}").alias("entry"), F.col("first.end").alias("end"))
+    entries = starts.select(KEY, CHUNK, "entry")
+    if not chunks.where("place > 1").isEmpty():
+        pointers = _pointers(paths, chunks, limit)
+        reached = _reachable(starts.select(KEY, "end"), pointers.select(KEY, "start", "end"))
+        entered = pointers.join(reached.withColumnRenamed("end", "start"), [KEY, "start"], "left_semi")
+        entries = stage(entries.unionByName(entered.select(KEY, CHUNK, "entry")), "track-entries")
+    return paths.select(KEY, CHUNK, TS, "after").join(entries, [KEY, CHUNK]).groupBy(KEY, CHUNK).applyInPandas(_walk, f"{KEY} string, {TS} long")
+
+
+def _pointers(paths: DataFrame, chunks: DataFrame, limit: float) -> DataFrame:
+    """Where the paths that end inside a chunk go on.
+
+    ``start`` is the last ping in the old chunk, ``entry`` the first in the new
+    one and ``end`` the last there.  The next chunk's first ping nearly always
+    passes; only where it doesn't, the whole chunk is searched, and then the one
+    after.  A search ends by itself, as with time any distance becomes plausible.
+    """
+
+    def passes(to: str) -> Column:
+        at = [f"{to}lat", f"{to}lon", "from.lat", "from.lon", f"{to}{TS}", f"from.{TS}"]
+        return segment_speed(*[F.col(x) for x in at])[2] <= F.lit(limit)
+
+    ends = paths.where(f"after = {TS}").select(KEY, CHUNK, F.struct(TS, "lat", "lon").alias("from"))
+    open_ends = ends.join(chunks.select(KEY, CHUNK, "place"), [KEY, CHUNK]).select(KEY, "from", (F.col("place") + 1).alias("place"))
+    found = None
+    while True:
+        looked = stage(open_ends.join(chunks, [KEY, "place"]).withColumn("passes", passes("first.")), "track-ends")
+        new = looked.where("passes").select(KEY, CHUNK, "from", F.col("first").alias("to"))
+        missed = looked.where("not passes")
+        done = missed.isEmpty()
+        if not done:
+            later = missed.select(KEY, CHUNK, "from").join(paths, [KEY, CHUNK]).where(passes(""))
+            later = later.groupBy(KEY, CHUNK, "from").agg(F.min_by(F.struct(TS, "lat", "lon", "end"), TS).alias("to"))
+            later = stage(later, "track-later")
+            new = new.unionByName(later)
+            open_ends = missed.join(later, [KEY, "from"], "left_anti").select(KEY, "from", (F.col("place") + 1).alias("place"))
+        found = new if found is None else found.unionByName(new)
+        if done:
+            return stage(
+                found.select(KEY, CHUNK, F.col(f"from.{TS}").alias("start"), F.col(f"to.{TS}").alias("entry"), F.col("to.end").alias("end")),
+                "track-pointers",
+            )
+
+
+def _reachable(reached: DataFrame, jumps: DataFrame) -> DataFrame:
+    """All ``end`` values that the ``jumps`` from ``start`` to ``end`` lead to, the given ones included."""
+    while True:
+        new = stage(reached.withColumnRenamed("end", "start").join(jumps, [KEY, "start"]).select(KEY, "end"), "track-reached")
+        if new.isEmpty():
+            return reached
+        reached = reached.unionByName(new)
+        further = jumps.select(KEY, "start", F.col("end").alias("middle")).join(
+            jumps.select(KEY, F.col("start").alias("middle"), "end"), [KEY, "middle"]
+        )
+        jumps = stage(further.select(KEY, "start", "end"), "track-jumps")

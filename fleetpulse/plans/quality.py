@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package, stage
+from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.operators.greedy import greedy_speed_filter
@@ -135,14 +135,13 @@ def clean_gps_tracks(
 
     Walking a vehicle's kept pings in time order, the first is accepted and each
     later one is accepted when the speed from the last accepted ping is at most
-    ``max_kmh``.  The walk runs chunk by chunk in parallel with a settling loop
+    ``max_kmh``.  Many tasks follow this path at once
     (:func:`fleetpulse.operators.greedy.greedy_speed_filter`); the accepted keys
     then select the full kept rows, which are written to ``output``, by default
     a fresh work folder.
     """
     kept = M.dedupe_pings(read_pings(spark, data_dir)).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     kept = stage(kept, "kept-full")
-    ship_package(spark)
     accepted = greedy_speed_filter(kept.select("vehicle_id", "timestamp", "lat", "lon"), max_kmh, chunk_rows(spark))
     cleaned = kept.join(accepted, ["vehicle_id", "timestamp"], "left_semi").select(*PING_ROW_COLUMNS)
     output = output or new_work_dir(spark, "clean-pings")
