@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from fleetpulse.llm.page_samples import PAGES
 from fleetpulse.llm.tasks import with_results
 
+# A quotation mark opens a value only right after an equals sign.
+ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
 INLINE = frozenset(
@@ -34,14 +36,14 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Containers whose closing tag is expected; paragraphs and list items are often left open.
 CONTAINERS = frozenset("article aside body button details dialog div dl fieldset figure footer form header html main menu nav ol section table ul".split())
-ASIDE = frozenset("aside button dialog fieldset footer form header menu nav".split())
+ASIDE = frozenset("aside button dialog fieldset footer header menu nav".split())
 MAIN = frozenset(("article", "main"))
 # Containers of the article or the whole page: their class names tell its topics and layout.
 WHOLE = frozenset(("article", "body", "html", "main"))
 # Class names, ids and roles of what isn't main text.  Every part of a name must fit:
 # "has-sidebar" is a layout, and "tag-economy" tells what a post is about.
 OTHER_PART = (
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|login|masthead|menu|"
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|byline|[ck]omm?ent(?!ary)[a-z]*|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|login|masthead|menu|"
     r"modal|nav[a-z]*|newsletter|notices?|pagination|pager|popup|promo[a-z]*|related|repl(?:y|ies)|responses?|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|"
     r"tags?|toolbar|widget)"
 )
@@ -54,7 +56,9 @@ OTHER_NAMES = re.compile(
     rf"(?:^|\s)(?!tag[-_]+(?!cloud|links?\b|list\b))(?:{BEFORE_PART}[-_]+)*{OTHER_PART}(?:[-_]+(?:{OTHER_PART}|{AFTER_PART}))*(?=\s|$)"
 )
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|entry|main|post|story|text|body)(?:[^a-z]|$)")
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# A section of the article with just such an id, and no class or role, is about this topic.
+TOPIC = re.compile(r"\s*id\s*=\s*[\"']?(?:header|login|menu|navigation|search|sharing|tags|toolbar|widget)[\"']?\s*", re.I)
 FEATURES = ("words", "links", "words before", "links before", "words after", "links after", "in other container", "in main container")
 DEPTH = 6
 
@@ -66,13 +70,15 @@ class Block:
     link_words: int
     other: bool
     main: bool
+    form: int
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks with text, in page order."""
     out: list[Block] = []
-    # Open containers: tag, whether it or one around it isn't main text, and whether main text is around.
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open containers: tag, whether it or one around it isn't main text, whether main text is around, and the form.
+    open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    form_words = [0]
     pieces: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -80,8 +86,9 @@ def blocks_of(page: str) -> list[Block]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, other, main = open_tags[-1]
-            out.append(Block(text, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split()), other, main))
+            _, other, main, form = open_tags[-1]
+            out.append(Block(text, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split()), other, main, form))
+            form_words[form] += out[-1].words
         pieces.clear()
         linked.clear()
 
@@ -114,13 +121,20 @@ def blocks_of(page: str) -> list[Block]:
                     in_link = False
                     break
         elif not x[4].endswith("/"):
-            _, other, main = open_tags[-1]
+            _, other, main, form = open_tags[-1]
+            if tag == "form":
+                form = len(form_words)
+                form_words.append(0)
             names = " ".join(a or b or c for a, b, c in NAMES.findall(x[4])).lower() if x[4] else ""
-            apart = tag in ASIDE or bool(names and tag not in WHOLE and OTHER_NAMES.search(names))
-            open_tags.append((tag, other or apart, main or tag in MAIN or bool(names and MAIN_NAMES.search(names))))
+            topic = tag == "section" and main and TOPIC.fullmatch(x[4])
+            apart = tag in ASIDE or bool(names and tag not in WHOLE and not topic and OTHER_NAMES.search(names))
+            open_tags.append((tag, other or apart, main or tag in MAIN or bool(names and MAIN_NAMES.search(names)), form))
     if at < len(page):
         add(page[at:])
     end_block()
+    # Some pages stand in one form as a whole; any other form isn't main text.
+    for block in out:
+        block.other |= block.form > 0 and 2 * form_words[block.form] <= sum(form_words)
     return out
 
 
