@@ -228,7 +228,7 @@ def split_by_size(members: DataFrame, rules: SetRules) -> DataFrame:
     run = Window.partitionBy("hub", "run")
     runs = runs.select("hub", "class", F.min("first").over(run).alias("new_hub"), F.sum("docs").over(run).alias("docs")).where("docs > 1")
     runs = stage(runs.drop("docs"), "ngram-size-runs")
-    return members.join(runs, ["hub", "class"]).select(F.col("new_hub").alias("hub"), "doc_id", "n").distinct()
+    return members.join(runs, ["hub", "class"]).groupBy(F.col("new_hub").alias("hub"), "doc_id").agg(F.max("n").alias("n"))
 
 
 def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tuple[DataFrame, DataFrame]:
@@ -258,9 +258,10 @@ def similar_links(docs: DataFrame, rules: SetRules, group_elements: int) -> tupl
     hubs = stage(hubs, "ngram-hubs")
     shared = stage(keys.join(hubs, "key").select("hub", "doc_id", "n"), "ngram-shared")
     # A similar set has at least ``percent`` percent of the size, and so of the spare elements.
-    enough = shared.groupBy("doc_id").agg(F.count("*").alias("common"), F.max("n").alias("size"))
-    enough = enough.where(F.col("common") >= 1 + F.floor((F.col("size") * rules.percent / 100 - 1) * SPARE)).select("doc_id")
-    members = stage(shared.join(enough, "doc_id").groupBy("hub", "doc_id").agg(F.max("n").alias("n")), "ngram-groups")
+    # Rows that share an id but not a text have a size each, and a place in the groups for each.
+    enough = shared.groupBy("doc_id", "n").agg(F.count("*").alias("common"))
+    enough = enough.where(F.col("common") >= 1 + F.floor((F.col("n") * rules.percent / 100 - 1) * SPARE)).select("doc_id", "n")
+    members = stage(shared.join(enough, ["doc_id", "n"]).distinct(), "ngram-groups")
     members = stage(split_by_size(members, rules), "ngram-groups")
 
     near = members.select(F.xxhash64("doc_id").alias("key"), "doc_id").distinct()

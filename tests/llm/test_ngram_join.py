@@ -56,6 +56,14 @@ def test_components_match_comparing_all_pairs(spark, size, percent, group_elemen
     assert sorted(map(str, sizes)) == sorted(str((x.doc_id, x.n_shingles)) for x in got)
 
 
+def test_one_id_with_a_short_and_a_long_text(spark):
+    rng = random.Random(3)
+    short, long = made_up(rng, 100), made_up(rng, 1000)
+    rows = [(5, short), (5, long), (7, f"{short} end"), (8, f"{long} end"), (9, made_up(rng, 100))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {x.doc_id: x.component_id for x in got} == {5: 5, 7: 5, 8: 5, 9: 9}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = sample(9)
     docs = spark.createDataFrame([*rows, rows[0], (None, "one", "clash", 1)], SCHEMA)
