@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,8 @@ FIRST_ROUNDS = 6
 LEAST_COUNT = 0.01
 SLICE = 1 << 21
 NEVER = np.float32(-1e30)
+# Words of more bytes are worked out one by one, with only the pieces that they hold.
+LONG = 1024
 COUNTS = [f"n{k}" for k in range(LANGUAGES + 1)]
 TOTALS = [f"total{k}" for k in range(LANGUAGES + 1)]
 
@@ -65,6 +69,25 @@ def vocabulary_pieces(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return [x for x, _ in pieces], np.array([x for _, x in pieces]), np.array([*pieces.values()])
 
 
+def path_sums(begins: np.ndarray, ends: np.ndarray, scores: np.ndarray, last: int) -> np.ndarray:
+    """For each node up to ``last`` the log of the summed probability of all paths from node 0."""
+    order = np.argsort(ends, kind="stable")
+    bounds = np.searchsorted(ends[order], np.arange(last + 2)).tolist()
+    begins, scores = begins[order], scores[order].astype(float)
+    sums = array("d", [0.0])
+    for first in range(1, last + 1, 1 << 16):
+        # Lists are quicker than arrays here, but take more memory.
+        nodes = range(first, min(first + (1 << 16), last + 1))
+        at = bounds[first]
+        some = slice(at, bounds[nodes[-1] + 1])
+        begin, score = begins[some].tolist(), scores[some].tolist()
+        for node in nodes:
+            paths = [sums[begin[i]] + score[i] for i in range(bounds[node] - at, bounds[node + 1] - at)]
+            most = max(paths, default=float(NEVER))
+            sums.append(most + log(sum([exp(x - most) for x in paths])) if len(paths) > 1 else most)
+    return np.array(sums)
+
+
 @dataclass
 class Lattice:
     """The pieces' keys and log probabilities, and the lengths that pieces have; the last score belongs to no piece."""
@@ -106,6 +129,28 @@ class Lattice:
             out[done] = before[-1][done]
         return out, before
 
+    def long_word(self, part: TextSlice, start: int, length: int, uses: np.ndarray | None = None) -> float:
+        """Log probability of one word; its expected number of uses of each piece is added to ``uses``.
+
+        Node 0 comes before the word's start mark, node 1 after it, and one more after each byte.
+        """
+        begins, ends, pieces = [np.array([0])], [np.array([1])], [np.array([self.alone])]
+        for size in self.sizes[: bisect_right(self.sizes, length)]:
+            at = np.arange(start, start + length - size + 1)
+            keys = part.hashes(at, at + size)
+            piece = self.index.find(np.append(keys, mix(keys[:1] ^ STARTS_WORD)))
+            held = np.flatnonzero(piece >= 0)
+            first = np.where(held < len(at), held + 1, 0)
+            begins.append(first)
+            ends.append(np.maximum(first, 1) + size)
+            pieces.append(piece[held])
+        begins, ends, pieces = map(np.concatenate, (begins, ends, pieces))
+        before = path_sums(begins, ends, self.scores[pieces], length + 1)
+        if uses is not None:
+            after = path_sums(length + 1 - ends, length + 1 - begins, self.scores[pieces], length + 1)[::-1]
+            uses += np.bincount(pieces, np.exp(before[begins] + self.scores[pieces] + after[ends] - before[-1]), minlength=len(uses))
+        return before[-1]
+
     def expected(self, part: TextSlice, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece when every word is written once."""
         edges: list = []
@@ -185,7 +230,10 @@ def expected_uses(lattice: Lattice, words: pa.Array) -> np.ndarray:
     total = np.zeros(len(lattice.scores))
     for part in text_slices(words):
         starts, lengths, _ = by_length(part)
-        total += lattice.expected(part, starts, lengths)
+        long = np.count_nonzero(lengths > LONG)
+        for start, length in zip(starts[:long], lengths[:long], strict=True):
+            lattice.long_word(part, start, length, total)
+        total += lattice.expected(part, starts[long:], lengths[long:])
     return total
 
 
@@ -209,7 +257,9 @@ class WordModel:
         out = np.zeros(len(words))
         for part in text_slices(words):
             starts, lengths, order = by_length(part)
-            out[part.first + order] = self.lattice.forward(part, starts, lengths)[0]
+            long = np.count_nonzero(lengths > LONG)
+            apart = [self.lattice.long_word(part, *x) for x in zip(starts[:long], lengths[:long], strict=True)]
+            out[part.first + order] = np.append(apart, self.lattice.forward(part, starts[long:], lengths[long:])[0])
         return out
 
     def scores(self, pieces: Column, counts: list[Column]) -> list[Column]:

@@ -36,6 +36,16 @@ def test_forward_pass_sums_over_all_segmentations():
     assert (uses * spelled).sum() == pytest.approx(sum(len(x.encode()) for x in words), rel=1e-3)
 
 
+def test_a_word_by_itself_is_worked_out_like_many_at_once():
+    lattice = first_lattice(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    part = next(text_slices(pa.array(["thequickbrownfoxjumps" * 9, "überlich", "a"])))
+    starts, lengths, _ = by_length(part)
+    uses = np.zeros(len(lattice.scores))
+    got = [lattice.long_word(part, start, length, uses) for start, length in zip(starts, lengths, strict=True)]
+    assert got == pytest.approx(lattice.forward(part, starts, lengths)[0].tolist(), rel=1e-5)
+    assert np.abs(uses - lattice.expected(part, starts, lengths)).max() < 1e-2
+
+
 def test_base_score_and_counts(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, rng.randrange(1, 200), 900), rng.choice(["en", "de", None]), i % 7 != 2, "clash") for i in range(300)]
