@@ -162,9 +162,7 @@ def _changed_history(old: DataFrame, new: DataFrame, candidates: DataFrame) -> D
 
     Only ``candidates`` (the vehicles that received rows) are compared.
     """
-    old = old.join(candidates, "vehicle_id", "left_semi").select(*PING_ROW_COLUMNS)
-    new = new.join(candidates, "vehicle_id", "left_semi").select(*PING_ROW_COLUMNS)
-    diff = new.exceptAll(old).unionByName(old.exceptAll(new)).select("vehicle_id", "timestamp")
+    diff = _changes(old, new, candidates, ["vehicle_id", "timestamp"])
     latest = old.groupBy("vehicle_id").agg(F.max("timestamp").alias("_latest"))
     return (
         diff.join(latest, "vehicle_id", "inner")
@@ -174,6 +172,26 @@ def _changed_history(old: DataFrame, new: DataFrame, candidates: DataFrame) -> D
     )
 
 
+def _changes(before: DataFrame, after: DataFrame, candidates: DataFrame | None, keys: list[str]) -> DataFrame:
+    """The ``keys`` whose rows aren't the same in both tables, repeats counted.
+
+    Rows are compared by their number and two sums of hashes for each key, so
+    no whole row is shuffled.
+    """
+    # Hashes pass over nulls, so they also take in which columns are null.
+    columns = [F.col(c) for c in PING_ROW_COLUMNS] + [F.col(c).isNull() for c in PING_ROW_COLUMNS]
+    hashes = [F.xxhash64(F.lit(salt), *columns).cast("decimal(20,0)") for salt in (0, 1)]
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*keys, F.lit(sign).alias("_n"), *[(h if sign > 0 else -h).alias(f"_h{i}") for i, h in enumerate(hashes)])
+
+    rows = signed(before, -1).unionByName(signed(after, 1))
+    if candidates is not None:
+        rows = rows.join(candidates, "vehicle_id", "left_semi")
+    sums = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_n", "_h0", "_h1")])
+    return sums.where("_n != 0 or _h0 != 0 or _h1 != 0").select(*keys)
+
+
 def merge_late_pings(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPLIT, table: str | None = None) -> DataFrame:
     """First load the pings that arrived before ``split``, then upsert the later ones.
 
@@ -240,13 +258,7 @@ def update_alerts(
     same table.
     """
     target_rows = chunk_rows(spark)
-    if candidates is not None:
-        before_c = before.join(candidates, "vehicle_id", "left_semi")
-        after_c = after.join(candidates, "vehicle_id", "left_semi")
-    else:
-        before_c, after_c = before, after
-    before_c, after_c = before_c.select(*PING_ROW_COLUMNS), after_c.select(*PING_ROW_COLUMNS)
-    touched = after_c.exceptAll(before_c).unionByName(before_c.exceptAll(after_c)).select("vehicle_id").distinct()
+    touched = _changes(before, after, candidates, ["vehicle_id"])
     old = spark.read.parquet(latest_version(spark, alert_table))
     last_alert = old.groupBy("vehicleId").agg(F.max_by("timestampFinish", "eventTimestamp").alias("_finish"))
     last_ping = before.groupBy("vehicle_id").agg(F.max("timestamp").alias("_last"))

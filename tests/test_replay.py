@@ -121,6 +121,35 @@ def test_merge_late_pings_equals_one_pass(spark, small_dir, tmp_path):
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
 
 
+def test_merge_late_pings_with_a_busy_vehicle(spark, tmp_path):
+    """A vehicle with most of the pings has its part of a join split; the pings are made up for the test."""
+    texts = ["line_id", "direction", "journey_pattern_id", "time_frame", "vehicle_journey_id", "operator", "block_id", "stop_id"]
+    pings = spark.range(60_000).selectExpr(
+        "id * 1000000 as timestamp", *[f"sha2(concat(id, '{c}'), 256) as {c}" for c in texts], "0D as congestion", "0D as delay", "0 as at_stop",
+        "if(id % 20 = 0, cast(id % 7 as string), 'busy') as vehicle_id", "53D + id % 9 / 1000 as lat", "-6D as lon",
+        "timestamp_seconds(if(id % 3 = 0, 1741500000, 1741000000) + id) as record_ts",
+    )
+    pings.write.parquet(str(tmp_path / "pings.parquet"))
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        merged = replay.merge_late_pings(spark, str(tmp_path), table=str(tmp_path / "t")).count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    changed = {tuple(x) for x in spark.read.parquet(str(tmp_path / "t" / "changed_vehicles")).collect()}
+    late = pings.where("timestamp % 3000000 = 0").groupBy("vehicle_id").agg({"timestamp": "min"})
+    assert merged == 60_000
+    assert changed == {tuple(x) for x in late.collect()}
+
+
 def test_incremental_alerts_equal_full_run(spark, small_dir, tmp_path):
     got = to_pandas(replay.incremental_speed_alerts(spark, small_dir, table=str(tmp_path / "a")))
     want = to_pandas(history.batch_speed_alerts(spark, small_dir))
