@@ -40,20 +40,15 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     """
     cols = [c for c in PING_ROW_COLUMNS if c in pings.columns]
     # Rows still tied after (record_ts, lat, lon) are resolved by the remaining
-    # columns (nulls first), so reruns keep the same row.
-    rest = [c for c in cols if c not in (KEY, TS, "record_ts", "lat", "lon")]
-    rank = F.struct(
-        F.col("record_ts").alias("r"),
-        F.col("lat").alias("a"),
-        F.col("lon").alias("o"),
-        *[F.col(c).alias(f"t{i}") for i, c in enumerate(rest)],
-    )
-    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    # columns (nulls first), so reruns keep the same row.  The smallest struct is
+    # the row itself, so each row is shuffled once.
+    rank = ["record_ts", "lat", "lon"]
+    rest = [c for c in cols if c not in (KEY, TS, *rank)]
     kept = (
         pings.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
         .groupBy(KEY, TS)
-        .agg(F.min_by(row, rank).alias("_row"))
-        .select("_row.*")
+        .agg(F.min(F.struct(*rank, *rest)).alias("_row"))
+        .select(KEY, TS, "_row.*")
     )
     return kept.select(*cols)
 
@@ -137,18 +132,27 @@ def states_from_sums(run: DataFrame, cfg: MonitorConfig) -> DataFrame:
     over while the ping before it was not), which is the start of the current
     run.
     """
+    return with_breach_bounds(with_averages(run, cfg))
+
+
+def with_averages(run: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    """Replace the speed sums by ``cma``, ``over`` and, where a run of over pings starts, ``_run_start``."""
     limit = F.lit(float(cfg.limit_kmh))
     cma = _mean(F.col("_speed_sum"), F.col("segment_count"))
     cma_before = _mean(F.col("_speed_sum_before"), F.col("segment_count_before"))
     over = _over(cma, limit)
     prev_over = F.col("prev_timestamp").isNotNull() & _over(cma_before, limit)
     kept_cols = [c for c in run.columns if c not in ("_speed_sum", "_speed_sum_before", "segment_count_before")]
-    run = run.select(
+    return run.select(
         *kept_cols,
         cma.alias("cma"),
         over.alias("over"),
         F.when(over & ~prev_over, F.col(TS)).alias("_run_start"),
     )
+
+
+def with_breach_bounds(run: DataFrame) -> DataFrame:
+    """Add ``breach_start`` and ``breach_finish`` to rows with ``over`` and ``_run_start``, the time where a run starts."""
     run = with_running(run, [KEY], [TS], {"_breach_from": ("max", "_run_start")})
     zero = F.lit(0).cast("long")
     return run.select(
@@ -192,7 +196,8 @@ def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None
     ``segment_count``, ``_speed_sum_before`` and ``segment_count_before``.
     """
     cols = list(dict.fromkeys([KEY, TS, "lat", "lon", *(keep or [])]))
-    chunked = add_chunks(kept.select(*cols), [KEY], TS, target_rows)
+    # All branches below read the same columns, so the rows are dealt out once.
+    chunked = add_chunks(kept.select(*cols), [KEY], TS, target_rows).drop(KEY_FIRST)
     w = Window.partitionBy(KEY, CHUNK).orderBy(TS)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -221,7 +226,8 @@ def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None
     totals = windowed.where(F.col("_is_last")).select(KEY, CHUNK, F.col("_in_sum").alias("_t_sum"), F.col("_in_cnt").alias("_t_cnt"))
     ws = Window.partitionBy(KEY).orderBy(CHUNK)
     linked = ends.join(totals, [KEY, CHUNK], "inner").select(
-        KEY, CHUNK, "_first", "_t_sum", "_t_cnt", F.lag("_last").over(ws).alias("_pl"), F.lead("_first.ts").over(ws).alias("_nf_ts")
+        KEY, CHUNK, "_first", "_t_sum", "_t_cnt", F.lag("_last").over(ws).alias("_pl"), F.lead("_first.ts").over(ws).alias("_nf_ts"),
+        F.min("_first.ts").over(Window.partitionBy(KEY)).alias("t0"),
     )
     cross = F.when(
         F.col("_pl").isNotNull(),
@@ -236,6 +242,7 @@ def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None
     linked = linked.select(
         KEY,
         CHUNK,
+        "t0",
         "_pl",
         "_nf_ts",
         "_cross",
@@ -257,7 +264,7 @@ def segments_with_sums(kept: DataFrame, target_rows: int, keep: list[str] | None
     return rows.select(
         *cols,
         CHUNK,
-        F.col(KEY_FIRST).alias("t0"),
+        "t0",
         prev_ts.alias("prev_timestamp"),
         prev_lat.alias("prev_lat"),
         prev_lon.alias("prev_lon"),
@@ -299,3 +306,16 @@ def motion_states(
     kept = stage(kept.select(*cols), "kept-pings")
     segs = stage(segments_with_sums(kept, target_rows, keep), "segments")
     return states_from_sums(segs, cfg)
+
+
+def checked_states(kept: DataFrame, cfg: MonitorConfig, target_rows: int) -> DataFrame:
+    """Per kept ping only what the periodic checks read, with the values of :func:`motion_states`.
+
+    The columns are ``vehicle_id, timestamp, t0, next_timestamp, cma, over,
+    breach_start, breach_finish``.  The staged rows hold averages instead of
+    positions, distances and sums, about a third of the data.
+    """
+    kept = stage(kept.select(KEY, TS, "lat", "lon"), "kept-pings")
+    run = with_averages(segments_with_sums(kept, target_rows), cfg)
+    run = stage(run.select(KEY, CHUNK, TS, "t0", "next_timestamp", "cma", "over", "_run_start"), "averages")
+    return with_breach_bounds(run).drop(CHUNK)

@@ -80,7 +80,8 @@ def speed_alerts(spark: SparkSession, data_dir: str, cfg: MonitorConfig = DEFAUL
     the latest kept time plus one interval; a check alerts when the latest
     state at or before it is over the limit.
     """
-    return A.alerts_from_states(monitor_states(spark, data_dir, cfg), cfg, horizon(spark, data_dir, cfg))
+    states = M.checked_states(_positions(spark, data_dir, None), cfg, chunk_rows(spark))
+    return A.alerts_from_states(states, cfg, horizon(spark, data_dir, cfg))
 
 
 def batch_speed_alerts(

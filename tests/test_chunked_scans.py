@@ -79,3 +79,14 @@ def test_busy_vehicle_is_spread_over_tasks(spark):
     assert found[CHUNK].is_unique
     assert found["task"].nunique() > 3
     assert 250 < found["count"].max() <= 1000
+
+
+def test_checked_states_equal_the_full_ones(spark, odd_dir):
+    from fleetpulse.config import MonitorConfig
+    from fleetpulse.operators import motion
+
+    kept = motion.dedupe_positions(spark.read.parquet(f"{odd_dir}/pings.parquet"))
+    few = motion.checked_states(kept, MonitorConfig(), 5)
+    every = motion.motion_states(kept, MonitorConfig(), 5).select(few.columns)
+    assert few.count() == every.count() > 0
+    assert few.exceptAll(every).isEmpty()
