@@ -11,7 +11,7 @@ from fleetpulse.operators import motion as M
 from fleetpulse.operators.greedy import greedy_speed_filter
 from fleetpulse.operators.ordered_scan import add_chunks, with_running
 from fleetpulse.operators.quantiles import exact_quantiles
-from fleetpulse.plans.history import DEFAULT_MAX_KMH, horizon, hour_start_from_micros, monitor_states
+from fleetpulse.plans.history import DEFAULT_MAX_KMH, horizon, hour_start_from_micros
 from fleetpulse.schemas import PING_COLUMNS, PING_ROW_COLUMNS
 from fleetpulse.sources.sinks import write_json_lines, write_table
 from fleetpulse.sources.tables import read_pings, read_vehicle_states
@@ -136,14 +136,18 @@ def clean_gps_tracks(
     Walking a vehicle's kept pings in time order, the first is accepted and each
     later one is accepted when the speed from the last accepted ping is at most
     ``max_kmh``.  Many tasks follow this path at once
-    (:func:`fleetpulse.operators.greedy.greedy_speed_filter`); the accepted keys
-    then select the full kept rows, which are written to ``output``, by default
+    (:func:`fleetpulse.operators.greedy.greedy_speed_filter`); the full kept rows
+    without the rejected ones are written to ``output``, by default
     a fresh work folder.
     """
     kept = M.dedupe_pings(read_pings(spark, data_dir)).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     kept = stage(kept, "kept-full")
     accepted = greedy_speed_filter(kept.select("vehicle_id", "timestamp", "lat", "lon"), max_kmh, chunk_rows(spark))
-    cleaned = kept.join(accepted, ["vehicle_id", "timestamp"], "left_semi").select(*PING_ROW_COLUMNS)
+    # Faults are rare, so the full rows meet the few rejected keys instead of all accepted ones.
+    key = ["vehicle_id", "timestamp"]
+    kept = kept.dropna(subset=key)
+    rejected = stage(kept.select(*key).join(accepted, key, "left_anti"), "rejected-fixes")
+    cleaned = kept.join(rejected, key, "left_anti").select(*PING_ROW_COLUMNS)
     output = output or new_work_dir(spark, "clean-pings")
     write_table(cleaned, output)
     return spark.read.schema(cleaned.schema).parquet(output)
@@ -158,11 +162,11 @@ def gps_fault_alerts(
     check times, and the checks that alert are compared.  The clean run's alerts
     are written as single-line JSON to ``output``, by default a fresh work folder.
     """
-    columns = ["vehicle_id", "timestamp", "next_timestamp", "cma", "over", "breach_start", "breach_finish"]
-    raw = stage(monitor_states(spark, data_dir, cfg).select(*columns, "t0"), "raw-states")
-    clean = M.motion_states(clean_gps_tracks(spark, data_dir, max_kmh), cfg, chunk_rows(spark)).select(*columns)
-    # Every clean ping is a kept one too, so the first check's time comes with its own row.
-    clean = stage(clean.join(raw.select("vehicle_id", "timestamp", "t0"), ["vehicle_id", "timestamp"]), "clean-states")
+    raw = stage(M.checked_states(M.dedupe_positions(read_pings(spark, data_dir)), cfg, chunk_rows(spark)), "raw-states")
+    clean = M.checked_states(clean_gps_tracks(spark, data_dir, max_kmh), cfg, chunk_rows(spark)).drop("t0")
+    # Both runs check a vehicle at the same times, counted from its first kept ping.
+    first = stage(raw.groupBy("vehicle_id").agg(F.min("t0").alias("t0")), "first-pings")
+    clean = stage(clean.join(first, "vehicle_id"), "clean-states")
     end = horizon(spark, data_dir, cfg)
     write_json_lines(A.alerts_from_states(clean, cfg, end), output or new_work_dir(spark, "clean-alerts"))
 

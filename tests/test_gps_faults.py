@@ -5,6 +5,7 @@ import os
 import pytest
 from helpers import to_pandas
 
+from fleetpulse.operators import motion
 from fleetpulse.plans import history, quality
 
 
@@ -36,3 +37,11 @@ def test_a_jump_raises_false_alerts(spark, tmp_path):
     (x,) = quality.gps_fault_alerts(spark, str(tmp_path)).collect()
     assert (x.confirmed, x.missed_alerts, x.dropped_pings, x.clean_cma) == (0, 0, 1, 0.0)
     assert x.false_alerts == 8 and x.raw_cma > 20
+
+
+def test_only_averages_are_written_between_the_steps(spark, small_dir, tmp_path, monkeypatch):
+    """The checks need no distances or sums, so the large intermediate tables go without them."""
+    written, stage = [], motion.stage
+    monkeypatch.setattr(motion, "stage", lambda df, name: written.append(set(df.columns)) or stage(df, name))
+    quality.gps_fault_alerts(spark, small_dir, output=str(tmp_path / "clean"))
+    assert written and not any(columns & {"km", "hours", "speed_kmh", "prev_lat", "_speed_sum"} for columns in written)
