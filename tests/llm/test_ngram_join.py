@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from texts import edited, made_up, shingle_set
 
-from fleetpulse.llm.ngram_join import first_of_each_group, near_duplicates
+from fleetpulse.llm.ngram_join import SetRules, first_of_each_group, group_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, hub string, n int"
 
@@ -78,3 +79,23 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).collect() == []
     assert first_of_each_group(docs).collect() == []
+
+
+def test_work_in_a_group_of_unlike_documents():
+    class CountingRules(SetRules):
+        asked = 0
+
+        def least(self, n, m):
+            self.asked += 1
+            return super().least(n, m)
+
+    # Pairs of similar sets; all sets have a part in common that is too small for a link.
+    rng = np.random.default_rng(4)
+    passage = rng.integers(1 << 40, 1 << 41, 300)
+    sets = []
+    for _ in range(150):
+        own = rng.integers(0, 1 << 40, 140)
+        sets += [np.unique(np.concatenate([own[k:], passage])) for k in (0, 3)]
+    rules = CountingRules()
+    assert group_links(sets, [False] * len(sets), rules) == [i - i % 2 for i in range(len(sets))]
+    assert rules.asked < 5 * len(sets)
