@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from texts import made_up
 
+from fleetpulse.config import shared_dir
 from fleetpulse.llm.kneser_ney import KINDS, ORDER, discounts, judge_fluency, log_probabilities, ngrams
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
@@ -100,3 +102,14 @@ def test_text_in_a_strange_script_is_not_kept(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
     kept = {x.row.doc_id: x.kept for x in judge_fluency(spark.createDataFrame(rows, SCHEMA), labels).collect()}
     assert [kept[i] for i, *_ in rows] == [True] * 60 + [False] * 3
+
+
+def test_only_the_perplexities_stay_on_disk(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, made_up(rng, 20), "en", "") for i in range(20)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(10)], "doc_id long, quality int")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "fleetpulse"
+    before = set(folder.glob("*"))
+    found = judge_fluency(docs, labels)
+    assert [x.name.rpartition("-")[0] for x in set(folder.glob("*")) - before] == ["perplexities"]
+    assert found.count() == 20
