@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from texts import edited, made_up, shingle_set
 
+from fleetpulse.llm import ngram_join
 from fleetpulse.llm.ngram_join import SetRules, first_of_each_group, group_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, hub string, n int"
@@ -65,6 +66,25 @@ def test_one_id_with_a_short_and_a_long_text(spark):
     assert {x.doc_id: x.component_id for x in got} == {5: 5, 7: 5, 8: 5, 9: 9}
 
 
+def test_unlike_documents_are_left_out_of_the_comparison(spark, monkeypatch):
+    rng = random.Random(6)
+    base, passage = made_up(rng, 300), made_up(rng, 20)
+    rows = [(i, f"{made_up(rng, 300)} {passage}") for i in range(60)]
+    rows += [(60, base), (61, f"{base} end"), (62, rows[0][1]), (63, rows[0][1])]
+    compared, write = set(), ngram_join.stage
+
+    def watched(df, name, *more):
+        table = write(df, name, *more)
+        if "elements" in table.columns:
+            compared.update(x.doc_id for x in table.where("size(elements) > 0").collect())
+        return table
+
+    monkeypatch.setattr(ngram_join, "stage", watched)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in got} == {i: i for i in range(61)} | {61: 60, 62: 0, 63: 0}
+    assert compared == {60, 61}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = sample(9)
     docs = spark.createDataFrame([*rows, rows[0], (None, "one", "clash", 1)], SCHEMA)
