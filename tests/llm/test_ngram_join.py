@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import edited, made_up, shingle_set
 
 from fleetpulse.llm import ngram_join
-from fleetpulse.llm.ngram_join import SetRules, first_of_each_group, group_links, near_duplicates
+from fleetpulse.llm.ngram_join import SetRules, described_sets, first_of_each_group, group_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, hub string, n int"
 
@@ -85,6 +86,19 @@ def test_unlike_documents_are_left_out_of_the_comparison(spark, monkeypatch):
     assert compared == {60, 61}
 
 
+def test_texts_of_several_slices():
+    class NothingRepeats:
+        def may_repeat(self, keys):
+            return np.zeros(len(keys), bool)
+
+    # Made-up texts, long enough to be read in slices; only the short ones may have a similar text.
+    rng = random.Random(8)
+    texts = [made_up(rng, 100_000), "", made_up(rng, 100_000), None, made_up(rng, 100_000), ""]
+    found = described_sets(SetRules(), NothingRepeats())(pa.array(texts))
+    assert found["text"].to_pylist() == [None, "", None, None, None, ""]
+    assert [n > 0 for n in found["n"]] == [bool(x) for x in texts]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = sample(9)
     docs = spark.createDataFrame([*rows, rows[0], (None, "one", "clash", 1)], SCHEMA)
