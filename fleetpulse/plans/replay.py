incremental_speed_alerts: find the affected vehicles once

Symptom: the update after late pings compared both versions of the ping table twice, and shuffled them only to pick out the vehicles that had received rows.
Evidence: the write of the new alert table had the whole comparison in its plan again, next to the run that had already selected the pings; joins with the list of vehicles started as shuffle joins, as its size was unknown.
Fix: the vehicles with late pings and the affected vehicles are stored as small tables, one row for each vehicle, so later steps reuse them and joins can broadcast them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1033 -> 764 s, shuffle 6.26 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 4554 -> 3137 s, shuffle 37.84 -> 20.08 GB, spill 0.00 -> 0.00 GB, read 41.55 -> 30.16 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 672 MB; with hot keys, at 1 GB of input CPU 1147 -> 861 s, shuffle 5.63 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 438 -> 336 MB.

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package
+from fleetpulse.config import MonitorConfig, chunk_rows, new_work_dir, ship_package, stage
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import motion as M
 from fleetpulse.operators.continuation import continue_monitor
@@ -127,12 +127,20 @@ def _arrived_before(split: str) -> Column:
     return F.unix_micros(F.col("record_ts")) < F.unix_micros(F.to_timestamp(F.lit(split + "Z"), "yyyy-MM-dd HH:mm:ssX"))
 
 
-def upsert_pings(spark: SparkSession, table: str, new_rows: DataFrame) -> tuple[str, DataFrame]:
+def _vehicles(rows: DataFrame) -> DataFrame:
+    """The vehicles in ``rows``, as a small table that joins can broadcast without shuffling the other side."""
+    return stage(rows.select("vehicle_id").distinct(), "vehicles")
+
+
+def upsert_pings(
+    spark: SparkSession, table: str, new_rows: DataFrame, touched: DataFrame | None = None
+) -> tuple[str, DataFrame]:
     """Merge rows into the cleaned ping table at ``table`` (versioned folders ``v<n>``).
 
     The new version is the de-duplication of the current version plus the new
     rows, so a row only replaces the kept one when it wins the same
-    tie-break.  Returns the new version's path and the vehicles whose kept
+    tie-break.  ``touched`` are the vehicles in ``new_rows``, if the caller has
+    them already.  Returns the new version's path and the vehicles whose kept
     history changed before their previous latest time, with the earliest
     changed time.
     """
@@ -143,7 +151,7 @@ def upsert_pings(spark: SparkSession, table: str, new_rows: DataFrame) -> tuple[
         merged = M.dedupe_pings(new_rows)
     else:
         # Only vehicles that received rows can change; the others are copied as they are.
-        touched = new_rows.select("vehicle_id").distinct()
+        touched = _vehicles(new_rows) if touched is None else touched
         untouched = old.join(touched, "vehicle_id", "left_anti")
         redone = M.dedupe_pings(old.join(touched, "vehicle_id", "left_semi").unionByName(new_rows))
         merged = untouched.unionByName(redone).select(*PING_ROW_COLUMNS)
@@ -153,7 +161,7 @@ def upsert_pings(spark: SparkSession, table: str, new_rows: DataFrame) -> tuple[
     if old is None:
         changed = merged.limit(0).select("vehicle_id", F.col("timestamp").alias("earliest_change"))
     else:
-        changed = _changed_history(old, merged, new_rows.select("vehicle_id").distinct())
+        changed = _changed_history(old, merged, touched)
     return target, changed
 
 
@@ -228,14 +236,15 @@ def incremental_speed_alerts(
     write_table(alerts1, os.path.join(work, "alerts", "v0"))
 
     late = pings.where(~early)
-    second_path, _ = upsert_pings(spark, ping_table, late)
+    touched = _vehicles(late)
+    second_path, _ = upsert_pings(spark, ping_table, late, touched)
     return update_alerts(
         spark,
         os.path.join(work, "alerts"),
         spark.read.parquet(first_path),
         spark.read.parquet(second_path),
         cfg,
-        candidates=late.select("vehicle_id").distinct(),
+        candidates=touched,
     )
 
 
@@ -267,7 +276,7 @@ def update_alerts(
         .where(F.col("_finish") == F.col("_last"))
         .select("vehicle_id")
     )
-    affected = touched.unionByName(open_before).distinct()
+    affected = _vehicles(touched.unionByName(open_before))
     redo = after.join(affected, "vehicle_id", "left_semi")
     states = M.checked_states(redo, cfg, target_rows)
     fresh = A.alerts_from_states(states, cfg, A.default_horizon(after, cfg))

@@ -6,6 +6,7 @@ import os
 import pandas as pd
 import pytest
 from helpers import assert_same_rows, to_pandas
+from pyspark.sql import functions as F
 from walk_monitor import alerts as walk_alerts
 from walk_monitor import haversine_km
 
@@ -156,6 +157,24 @@ def test_incremental_alerts_equal_full_run(spark, small_dir, tmp_path):
     assert_same_rows(got, want, ["vehicleId", "eventTimestamp"], rel=1e-12)
 
 
+def test_affected_vehicles_are_worked_out_once(spark, small_dir, tmp_path, monkeypatch):
+    """The alert table is written from old alerts and stored results, not by comparing the pings again."""
+    read, write = {}, replay.write_table
+    monkeypatch.setattr(replay, "write_table", lambda df, path: read.update({path: df.inputFiles()}) or write(df, path))
+    replay.incremental_speed_alerts(spark, small_dir, table=str(tmp_path / "a"))
+    files = read[str(tmp_path / "a" / "alerts" / "v1")]
+    assert files and not any("/a/pings/" in x for x in files)
+
+
+def test_late_rows_without_a_vehicle_are_kept_beside_the_stored_ones(spark, small_dir, tmp_path):
+    """Rows without a vehicle belong to none that could change; these are made up for the test."""
+    rows = spark.read.parquet(os.path.join(small_dir, "pings.parquet")).limit(3).withColumn("vehicle_id", F.lit(None).cast("string"))
+    rows = rows.withColumn("timestamp", F.lit(7).cast("long")).withColumn("lat", F.lit(53.0)).withColumn("lon", F.lit(-6.0))
+    for _ in range(2):
+        path, changed = replay.upsert_pings(spark, str(tmp_path / "t"), rows)
+    assert spark.read.parquet(path).count() == 2 and changed.isEmpty()
+
+
 def test_custom_fold_agrees_with_aggregates(spark, small_dir):
     spark.conf.set("fleetpulse.scan.chunkRows", "7")
     try:
