@@ -6,11 +6,13 @@ followed by many tasks at once:
 
 1. each vehicle's time-ordered pings are cut into chunks (see
    :mod:`fleetpulse.operators.ordered_scan`), and each chunk works out its pings'
-   successors and where the path from each of them ends inside the chunk;
+   successors, where the path from each of them ends inside the chunk, and which
+   of them the path from the chunk's first ping passes;
 2. these few ends look for their successors in the chunks that follow;
 3. that gives a small table of pointers from chunk to chunk, whose reach doubles
    with every round, so the number of rounds is the logarithm of the chunks;
-4. each chunk on the path is walked from the ping at which the path enters it.
+4. the path nearly always enters a chunk at its first ping, so that its pings are
+   known already; the few other chunks are walked from where the path enters them.
 """
 
 from __future__ import annotations
@@ -62,40 +64,49 @@ def successors(ts: np.ndarray, lat: np.ndarray, lon: np.ndarray, limit: float) -
     return out
 
 
+def _path_from(at: int, after: np.ndarray) -> np.ndarray:
+    """Whether each ping is on the path from position ``at``, with the successors' positions ``after``."""
+    n = len(after)
+    jumps = np.append(np.flatnonzero(after[:-1] != np.arange(1, n)), n - 1)
+    kept = np.zeros(n, bool)
+    while at < n:
+        jump = jumps[np.searchsorted(jumps, at)]
+        kept[at : jump + 1] = True
+        at = after[jump]
+    return kept
+
+
 def _find_paths(limit: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Adds each ping's successor ``after``, itself if the chunk has none, and the ``end`` of its path."""
+    """Adds each ping's successor ``after``, itself if the chunk has none, and the ``end`` of its path.
+
+    ``kept`` tells whether the path from the chunk's first ping passes it.
+    """
 
     def run(chunk: pd.DataFrame) -> pd.DataFrame:
         chunk = chunk.sort_values(TS, ignore_index=True)
         ts = chunk[TS].to_numpy()
         after = successors(ts, chunk["lat"].to_numpy(), chunk["lon"].to_numpy(), limit)
+        kept = _path_from(0, after)
         after = np.where(after < len(ts), after, np.arange(len(ts)))
         end = after
         while not np.array_equal(further := end[end], end):
             end = further
-        return chunk.assign(after=ts[after], end=ts[end])
+        return chunk.assign(after=ts[after], end=ts[end], kept=kept)
 
     return run
 
 
 def _walk(chunk: pd.DataFrame) -> pd.DataFrame:
-    """The pings on the path that enters the chunk at ``entry``."""
+    """Marks the pings on the path that enters the chunk at ``entry`` as ``kept``."""
     chunk = chunk.sort_values(TS, ignore_index=True)
     ts = chunk[TS].to_numpy()
     after = np.searchsorted(ts, chunk["after"].to_numpy())
     after[after == np.arange(len(ts))] = len(ts)
-    jumps = np.append(np.flatnonzero(after[:-1] != np.arange(1, len(ts))), len(ts) - 1)
-    kept = np.zeros(len(ts), bool)
-    at = int(np.searchsorted(ts, chunk["entry"].iloc[0]))
-    while at < len(ts):
-        jump = jumps[np.searchsorted(jumps, at)]
-        kept[at : jump + 1] = True
-        at = after[jump]
-    return chunk.loc[kept, [KEY, TS]]
+    return chunk[[KEY, TS]].assign(kept=_path_from(int(np.searchsorted(ts, chunk["entry"].iloc[0])), after))
 
 
-def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int) -> DataFrame:
-    """``vehicle_id, timestamp`` of the pings kept by the greedy speed rule.
+def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int, rejected: bool = False) -> DataFrame:
+    """``vehicle_id, timestamp`` of the pings kept by the greedy speed rule, or of the ``rejected`` ones.
 
     ``positions`` holds ``vehicle_id, timestamp, lat, lon`` with distinct times
     per vehicle.  A vehicle's first ping is kept; each later ping is kept when
@@ -104,7 +115,7 @@ def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int)
     ship_package(positions.sparkSession)
     limit = float(max_kmh)
     chunked = add_chunks(positions.select(KEY, TS, "lat", "lon"), [KEY], TS, target_rows).select(KEY, CHUNK, TS, "lat", "lon")
-    schema = f"{KEY} string, {CHUNK} long, {TS} long, lat double, lon double, after long, end long"
+    schema = f"{KEY} string, {CHUNK} long, {TS} long, lat double, lon double, after long, end long, kept boolean"
     paths = stage(chunked.groupBy(KEY, CHUNK).applyInPandas(_find_paths(limit), schema), "track-paths")
     chunks = paths.groupBy(KEY, CHUNK).agg(F.min_by(F.struct(TS, "lat", "lon", "end"), TS).alias("first"))
     chunks = stage(chunks.withColumn("place", F.row_number().over(Window.partitionBy(KEY).orderBy(CHUNK))), "track-chunks")
@@ -115,8 +126,14 @@ def greedy_speed_filter(positions: DataFrame, max_kmh: float, target_rows: int)
         pointers = _pointers(paths, chunks, limit)
         reached = _reachable(starts.select(KEY, "end"), pointers.select(KEY, "start", "end"))
         entered = pointers.join(reached.withColumnRenamed("end", "start"), [KEY, "start"], "left_semi")
-        entries = stage(entries.unionByName(entered.select(KEY, CHUNK, "entry")), "track-entries")
-    return paths.select(KEY, CHUNK, TS, "after").join(entries, [KEY, CHUNK]).groupBy(KEY, CHUNK).applyInPandas(_walk, f"{KEY} string, {TS} long")
+        entries = entries.unionByName(entered.select(KEY, CHUNK, "entry"))
+    # The path passes over a chunk without an entry.
+    entries = stage(chunks.select(KEY, CHUNK, F.col(f"first.{TS}").alias("first")).join(entries, [KEY, CHUNK], "left"), "track-entries")
+    known = paths.join(entries.where("entry is null or entry = first"), [KEY, CHUNK])
+    known = known.select(KEY, TS, (F.col("kept") & F.col("entry").isNotNull()).alias("kept"))
+    others = paths.select(KEY, CHUNK, TS, "after").join(entries.where("entry != first"), [KEY, CHUNK])
+    walked = others.groupBy(KEY, CHUNK).applyInPandas(_walk, f"{KEY} string, {TS} long, kept boolean")
+    return known.unionByName(walked).where(F.col("kept") != F.lit(rejected)).select(KEY, TS)
 
 
 def _pointers(paths: DataFrame, chunks: DataFrame, limit: float) -> DataFrame:

@@ -142,12 +142,10 @@ def clean_gps_tracks(
     """
     kept = M.dedupe_pings(read_pings(spark, data_dir)).where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     kept = stage(kept, "kept-full")
-    accepted = greedy_speed_filter(kept.select("vehicle_id", "timestamp", "lat", "lon"), max_kmh, chunk_rows(spark))
     # Faults are rare, so the full rows meet the few rejected keys instead of all accepted ones.
     key = ["vehicle_id", "timestamp"]
-    kept = kept.dropna(subset=key)
-    rejected = stage(kept.select(*key).join(accepted, key, "left_anti"), "rejected-fixes")
-    cleaned = kept.join(rejected, key, "left_anti").select(*PING_ROW_COLUMNS)
+    rejected = greedy_speed_filter(kept.select(*key, "lat", "lon"), max_kmh, chunk_rows(spark), rejected=True)
+    cleaned = kept.dropna(subset=key).join(stage(rejected, "rejected-fixes"), key, "left_anti").select(*PING_ROW_COLUMNS)
     output = output or new_work_dir(spark, "clean-pings")
     write_table(cleaned, output)
     return spark.read.schema(cleaned.schema).parquet(output)

@@ -26,10 +26,13 @@ def test_bad_fixes_at_every_chunk_border(spark):
     tracks["away"] = [(i * 20_000_000, 53.0 + (40 <= i < 200), -6.0) for i in range(400)]
     tracks["starts badly"] = [(i * 20_000_000, 53.0 + 2 * (i == 0), -6.0) for i in range(600)]
     rows = [(v, int(t), float(a), float(b)) for v, track in tracks.items() for t, a, b in track]
-    positions = spark.createDataFrame(rows, "vehicle_id string, timestamp long, lat double, lon double")
+    nobody = [(None, 0, 53.0, -6.0)]  # a ping without a vehicle is on no track
+    positions = spark.createDataFrame(rows + nobody, "vehicle_id string, timestamp long, lat double, lon double")
     want = {(v, t) for v, track in tracks.items() for t in walk(track)}
     assert len(want) < len(rows)
     for chunk_rows in (9, 1000):
         got = to_pandas(greedy_speed_filter(positions, 150, chunk_rows))
         assert len(got) == len(want) and set(zip(got["vehicle_id"], got["timestamp"], strict=True)) == want
+    rejected = greedy_speed_filter(positions, 150, 9, rejected=True).collect()
+    assert len(rejected) == len(rows) - len(want) and {tuple(x) for x in rejected} == {x[:2] for x in rows} - want
     assert greedy_speed_filter(positions.limit(0), 150, 9).collect() == []
