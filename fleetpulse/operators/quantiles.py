traffic_slowdown_map: sort small groups for their quantiles directly

Symptom: the median and free-flow speeds took most of the job's shuffles, though nearly all places have few segments.
Evidence: exact quantiles counted every group's values three times, joined chunk widths to all rows and dealt them out again, also where a whole group fits in one chunk.
Fix: groups of up to one chunk's rows are shuffled once and ranked by one sort; only larger groups are cut into chunks as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 767 s, shuffle 5.33 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.85 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 355 -> 336 MB; at 6 GB of input CPU 4644 -> 3011 s, shuffle 30.49 -> 16.77 GB, spill 0.37 -> 0.00 GB, read 22.92 -> 22.85 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1274 -> 822 s, shuffle 4.73 -> 2.53 GB, spill 0.53 -> 0.53 GB, read 3.45 -> 3.43 GB, longest task 57 -> 48 s, peak JVM execution memory of a task 3020 -> 3020 MB.

@@ -1,8 +1,9 @@
-"""Exact per-group quantiles without sorting a whole group in one task.
+"""Exact per-group quantiles without sorting a large group in one task.
 
 The q-quantile of a group is the smallest value ``v`` with at least a fraction
-``q`` of the group's rows ``<= v``.  It is found from distinct values and their
-counts: a chunked running count over each group's values (see
+``q`` of the group's rows ``<= v``.  Groups of up to ``target_rows`` rows are
+each sorted by one task.  For larger ones it is found from distinct values and
+their counts: a chunked running count over each group's values (see
 :mod:`fleetpulse.operators.ordered_scan`) gives the rank of every distinct
 value, and the answer is the smallest value whose running count reaches the
 target, an aggregate with map-side combine.  Fractions are compared in integer
@@ -13,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.config import stage
 from fleetpulse.operators.ordered_scan import add_chunks, with_running
 
 _PPM = 1_000_000
@@ -24,15 +26,39 @@ _PPM = 1_000_000
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float], target_rows: int
 ) -> DataFrame:
-    """One row per group: the group's keys and one column per named quantile."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    chunked = add_chunks(counts, list(keys), value, target_rows)
-    ranked = with_running(chunked, list(keys), [value], {"_cum": ("sum", "_c")})
+    """One row per group: the group's keys and one column per named quantile.
+
+    Groups with a null in their keys are left out.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, value)
+    for column in (*keys, value):
+        rows = rows.where(F.col(column).isNotNull())
+    # At most one group for every target_rows rows, so this table stays small.
+    large = stage(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).select(*keys), "large-groups")
+    if large.isEmpty():
+        return _sorted_groups(rows, keys, value, quantiles)
+    small = _sorted_groups(rows.join(large, keys, "left_anti"), keys, value, quantiles)
+    return small.unionByName(_chunked_groups(rows.join(large, keys, "left_semi"), keys, value, quantiles, target_rows))
+
+
+def _sorted_groups(rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(value)
+    upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select("*", F.count(F.lit(1)).over(upto).alias("_cum"), F.count(F.lit(1)).over(whole).alias("_n"))
+    return ranked.groupBy(*keys).agg(*_reached(value, quantiles))
+
+
+def _chunked_groups(rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], target_rows: int) -> DataFrame:
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    chunked = add_chunks(counts, keys, value, target_rows)
+    ranked = with_running(chunked, keys, [value], {"_cum": ("sum", "_c")})
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(totals, list(keys), "inner")
-    aggs = []
-    for name, q in quantiles.items():
-        ppm = int(round(q * _PPM))
-        reached = F.col("_cum") * F.lit(_PPM) >= F.col("_n") * F.lit(ppm)
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
+    return ranked.join(totals, keys, "inner").groupBy(*keys).agg(*_reached(value, quantiles))
+
+
+def _reached(value: str, quantiles: dict[str, float]) -> list[Column]:
+    """For each quantile the smallest value whose running count ``_cum`` reaches its share of ``_n``."""
+    ppm = {name: int(round(q * _PPM)) for name, q in quantiles.items()}
+    return [F.min(F.when(F.col("_cum") * F.lit(_PPM) >= F.col("_n") * F.lit(x), F.col(value))).alias(name) for name, x in ppm.items()]
