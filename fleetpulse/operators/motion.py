@@ -308,14 +308,17 @@ def motion_states(
     return states_from_sums(segs, cfg)
 
 
-def checked_states(kept: DataFrame, cfg: MonitorConfig, target_rows: int) -> DataFrame:
+def checked_states(kept: DataFrame, cfg: MonitorConfig, target_rows: int, stored: bool = False) -> DataFrame:
     """Per kept ping only what the periodic checks read, with the values of :func:`motion_states`.
 
     The columns are ``vehicle_id, timestamp, t0, next_timestamp, cma, over,
     breach_start, breach_finish``.  The staged rows hold averages instead of
-    positions, distances and sums, about a third of the data.
+    positions, distances and sums, about a third of the data.  Pings that are
+    ``stored`` in a table already are read from there instead of being copied.
     """
-    kept = stage(kept.select(KEY, TS, "lat", "lon"), "kept-pings")
+    kept = kept.select(KEY, TS, "lat", "lon")
+    if not stored:
+        kept = stage(kept, "kept-pings")
     run = with_averages(segments_with_sums(kept, target_rows), cfg)
     run = stage(run.select(KEY, CHUNK, TS, "t0", "next_timestamp", "cma", "over", "_run_start"), "averages")
     return with_breach_bounds(run).drop(CHUNK)

@@ -161,10 +161,13 @@ def gps_fault_alerts(
     are written as single-line JSON to ``output``, by default a fresh work folder.
     """
     raw = stage(M.checked_states(M.dedupe_positions(read_pings(spark, data_dir)), cfg, chunk_rows(spark)), "raw-states")
-    clean = M.checked_states(clean_gps_tracks(spark, data_dir, max_kmh), cfg, chunk_rows(spark)).drop("t0")
+    clean = M.checked_states(clean_gps_tracks(spark, data_dir, max_kmh), cfg, chunk_rows(spark), stored=True).drop("t0")
+    last_raw = raw.groupBy("vehicle_id").agg(
+        F.min("t0").alias("t0"), F.count(F.lit(1)).alias("_kept"), F.max_by("cma", "timestamp").alias("raw_cma")
+    )
+    last_raw = stage(last_raw, "raw-vehicles")
     # Both runs check a vehicle at the same times, counted from its first kept ping.
-    first = stage(raw.groupBy("vehicle_id").agg(F.min("t0").alias("t0")), "first-pings")
-    clean = stage(clean.join(first, "vehicle_id"), "clean-states")
+    clean = stage(clean.join(last_raw.select("vehicle_id", "t0"), "vehicle_id"), "clean-states")
     end = horizon(spark, data_dir, cfg)
     write_json_lines(A.alerts_from_states(clean, cfg, end), output or new_work_dir(spark, "clean-alerts"))
 
@@ -178,7 +181,6 @@ def gps_fault_alerts(
         F.count(F.when(~F.col("_clean"), 1)).alias("false_alerts"),
         F.count(F.when(~F.col("_raw"), 1)).alias("missed_alerts"),
     )
-    last_raw = raw.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_kept"), F.max_by("cma", "timestamp").alias("raw_cma"))
     last_clean = clean.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_left"), F.max_by("cma", "timestamp").alias("clean_cma"))
     return counts.join(last_raw, "vehicle_id").join(last_clean, "vehicle_id", "left").select(
         "vehicle_id",

@@ -39,6 +39,14 @@ def test_a_jump_raises_false_alerts(spark, tmp_path):
     assert x.false_alerts == 8 and x.raw_cma > 20
 
 
+def test_cleaned_tracks_are_not_copied(spark, small_dir, monkeypatch):
+    """The cleaned pings are in a table already; only the raw run has to store its kept pings."""
+    written, stage = [], motion.stage
+    monkeypatch.setattr(motion, "stage", lambda df, name: written.append(name) or stage(df, name))
+    quality.gps_fault_alerts(spark, small_dir)
+    assert written == ["kept-pings", "averages", "averages"]
+
+
 def test_only_averages_are_written_between_the_steps(spark, small_dir, tmp_path, monkeypatch):
     """The checks need no distances or sums, so the large intermediate tables go without them."""
     written, stage = [], motion.stage
