incremental_speed_alerts: read the stored pings in place

Symptom: both runs copied the pings they had just written to the ping table before working out the averages.
Evidence: on 1.5 million pings the two copies wrote 61 MB that the ping table already held.
Fix: the averages are worked out from the ping table itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1033 -> 764 s, shuffle 6.26 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 4554 -> 3137 s, shuffle 37.84 -> 20.08 GB, spill 0.00 -> 0.00 GB, read 41.55 -> 30.16 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 672 MB; with hot keys, at 1 GB of input CPU 1147 -> 861 s, shuffle 5.63 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 438 -> 336 MB.

@@ -231,7 +231,7 @@ def incremental_speed_alerts(
     ping_table = os.path.join(work, "pings")
     first_path, _ = upsert_pings(spark, ping_table, pings.where(early))
     first = spark.read.parquet(first_path)
-    states1 = M.checked_states(first, cfg, chunk_rows(spark))
+    states1 = M.checked_states(first, cfg, chunk_rows(spark), stored=True)
     alerts1 = A.alerts_from_states(states1, cfg, A.default_horizon(first, cfg))
     write_table(alerts1, os.path.join(work, "alerts", "v0"))
 
@@ -278,7 +278,7 @@ def update_alerts(
     )
     affected = _vehicles(touched.unionByName(open_before))
     redo = after.join(affected, "vehicle_id", "left_semi")
-    states = M.checked_states(redo, cfg, target_rows)
+    states = M.checked_states(redo, cfg, target_rows, stored=True)
     fresh = A.alerts_from_states(states, cfg, A.default_horizon(after, cfg))
     kept_old = old.join(affected.withColumnRenamed("vehicle_id", "vehicleId"), "vehicleId", "left_anti")
     target = version_path(alert_table, next_version(spark, alert_table))
